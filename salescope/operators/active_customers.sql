@@ -1,0 +1,7 @@
+-- uses: periods, base
+SELECT ship_to_id,
+       arg_min_null(customer_id, customer_key) AS customer_id,
+       arg_min_null(legacy_customer, customer_key) AS legacy_customer
+FROM dim_customer
+WHERE ship_to_id IN (SELECT ship_to_id FROM base)
+GROUP BY ship_to_id

@@ -1,0 +1,12 @@
+-- uses: periods, base, tf_base, categories
+WITH cy AS (
+    SELECT ship_to_id AS cust, tf, cat, CAST(sum(sls) AS DECIMAL(18,2)) AS sls
+    FROM tf_base WHERE per = 'CY' GROUP BY ship_to_id, tf, cat
+), py AS (
+    SELECT ship_to_id AS cust, tf, cat, CAST(sum(sls) AS DECIMAL(18,2)) AS sls
+    FROM tf_base WHERE per = 'PY' GROUP BY ship_to_id, tf, cat
+)
+SELECT cy.cust, cy.tf, cy.cat, trim(c.cat_desc) AS catdesc, cy.sls AS cy, py.sls AS py
+FROM cy
+LEFT JOIN py ON py.cust = cy.cust AND py.tf = cy.tf AND py.cat = cy.cat
+LEFT JOIN categories c ON c.cat = cy.cat

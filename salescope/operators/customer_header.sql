@@ -1,0 +1,15 @@
+-- uses: periods, base, active_customers, customer_profile, last_purchase
+SELECT p.ship_to_id AS cust,
+       p.ship_to_id AS custnum,
+       trim(p.ship_to_name) AS custname,
+       CAST(p.date_created AS DATE) AS established,
+       lp.last_purchased AS lastpurchased,
+       cr.credit_limit AS credit,
+       t.label AS creditterms,
+       cr.amount_paid AS pastdue,
+       p.freight_desc AS freightterms
+FROM customer_profile p
+LEFT JOIN fact_credit cr ON cr.ship_to_id = p.ship_to_id
+LEFT JOIN last_purchase lp ON lp.ship_to_id = p.ship_to_id
+LEFT JOIN (SELECT * FROM dim_codes WHERE code_set = 'terms') t ON t.code_key = cr.terms_key
+WHERE p.ship_to_id IN (SELECT ship_to_id FROM active_customers)

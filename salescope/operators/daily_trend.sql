@@ -1,0 +1,18 @@
+-- uses: periods, base, active_customers, category_axis, day_spine
+WITH daily AS (
+    SELECT ship_to_id AS cust, date_id, cat, CAST(sum(sls) AS DECIMAL(18,2)) AS sls
+    FROM base WHERE fm IS NOT NULL AND cat IS NOT NULL GROUP BY ship_to_id, date_id, cat
+    UNION ALL
+    SELECT ship_to_id, date_id, 'all', CAST(sum(sls) AS DECIMAL(18,2))
+    FROM base WHERE fm IS NOT NULL GROUP BY ship_to_id, date_id
+), grid AS (
+    SELECT c.ship_to_id AS cust, s.date_id, s.date_id_py, s.cat
+    FROM active_customers c CROSS JOIN day_spine s
+)
+SELECT g.cust, g.date_id, g.cat,
+       CAST(coalesce(sum(CASE WHEN t.date_id = g.date_id THEN t.sls END), 0) AS DECIMAL(18,2)) AS cy,
+       CAST(coalesce(sum(CASE WHEN t.date_id = g.date_id_py THEN t.sls END), 0) AS DECIMAL(18,2)) AS py
+FROM grid g
+LEFT JOIN daily t
+  ON (t.date_id = g.date_id OR t.date_id = g.date_id_py) AND t.cat = g.cat AND t.cust = g.cust
+GROUP BY g.cust, g.date_id, g.cat

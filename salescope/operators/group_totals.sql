@@ -1,0 +1,9 @@
+-- uses: periods, base, tf_base
+WITH t AS (
+    SELECT ship_to_id AS cust, tf, per, cat, rcat,
+           CAST(sum(sls) AS DECIMAL(18,2)) AS sls
+    FROM tf_base GROUP BY ship_to_id, tf, per, cat, rcat
+)
+SELECT cust, tf, per, false AS is_all, cat, rcat, sls FROM t
+UNION ALL
+SELECT cust, tf, per, true, 'all', rcat, sum(sls) FROM t GROUP BY cust, tf, per, rcat

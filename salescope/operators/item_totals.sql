@@ -1,0 +1,11 @@
+-- uses: periods, base, tf_base
+-- Rounded totals per customer, timeframe, year, category and item, plus the all-categories
+-- scope re-summed from those rounded totals.
+WITH t AS (
+    SELECT ship_to_id AS cust, tf, per, cat, item_id,
+           CAST(sum(sls) AS DECIMAL(18,2)) AS sls, sum(qty) AS qty
+    FROM tf_base GROUP BY ship_to_id, tf, per, cat, item_id
+)
+SELECT cust, tf, per, false AS is_all, cat, item_id, sls, qty FROM t
+UNION ALL
+SELECT cust, tf, per, true, 'all', item_id, sum(sls), sum(qty) FROM t GROUP BY cust, tf, per, item_id

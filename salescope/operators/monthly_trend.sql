@@ -1,0 +1,20 @@
+-- uses: periods, base, active_customers, category_axis, month_spine
+WITH months AS (
+    SELECT DISTINCT date_id, mm FROM month_spine
+), monthly AS (
+    SELECT b.ship_to_id AS cust, m.date_id, b.fy, b.cat, CAST(sum(b.sls) AS DECIMAL(18,2)) AS sls
+    FROM base b JOIN months m ON m.mm = b.mm
+    WHERE b.cat IS NOT NULL GROUP BY b.ship_to_id, m.date_id, b.fy, b.cat
+    UNION ALL
+    SELECT b.ship_to_id, m.date_id, b.fy, 'all', CAST(sum(b.sls) AS DECIMAL(18,2))
+    FROM base b JOIN months m ON m.mm = b.mm
+    GROUP BY b.ship_to_id, m.date_id, b.fy
+), grid AS (
+    SELECT c.ship_to_id AS cust, s.date_id, s.cat FROM active_customers c CROSS JOIN month_spine s
+)
+SELECT g.cust, g.date_id, g.cat,
+       CAST(coalesce(sum(CASE WHEN t.fy = 'CY' THEN t.sls END), 0) AS DECIMAL(18,2)) AS cy,
+       CAST(coalesce(sum(CASE WHEN t.fy = 'PY' THEN t.sls END), 0) AS DECIMAL(18,2)) AS py
+FROM grid g
+LEFT JOIN monthly t ON t.date_id = g.date_id AND t.cat = g.cat AND t.cust = g.cust
+GROUP BY g.cust, g.date_id, g.cat

@@ -1,0 +1,18 @@
+-- uses: periods, base, order_first_dates
+WITH counted AS (
+    SELECT o.cust, o.cat, p.fy, p.fm
+    FROM order_first_dates o JOIN periods p ON o.date_id = p.date_id
+), yearly AS (
+    SELECT cust, 'fy' AS tf, cat,
+           count(*) FILTER (WHERE fy = 'CY') AS cy,
+           count(*) FILTER (WHERE fy = 'PY') AS py
+    FROM counted GROUP BY cust, cat
+), monthly AS (
+    SELECT cust, 'fm' AS tf, cat,
+           count(*) FILTER (WHERE fm = 'CYFM') AS cy,
+           count(*) FILTER (WHERE fm = 'PYFM') AS py
+    FROM counted WHERE fm IS NOT NULL GROUP BY cust, cat
+)
+SELECT cust, tf, cat, CAST(cy AS BIGINT) AS cy, CAST(py AS BIGINT) AS py FROM yearly
+UNION ALL
+SELECT cust, tf, cat, CAST(cy AS BIGINT), CAST(py AS BIGINT) FROM monthly

@@ -1,0 +1,2 @@
+-- uses: periods, base
+SELECT * FROM base

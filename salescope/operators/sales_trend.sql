@@ -1,0 +1,4 @@
+-- uses: periods, base, active_customers, category_axis, day_spine, month_spine, daily_trend, monthly_trend
+SELECT cust, 'fm' AS tf, cat, date_id AS dt, cy, py FROM daily_trend
+UNION ALL
+SELECT cust, 'fy' AS tf, cat, date_id AS dt, cy, py FROM monthly_trend

@@ -1,0 +1,18 @@
+-- uses: periods, base, tf_base
+WITH per_cat AS (
+    SELECT ship_to_id AS cust, tf, cat,
+           sum(sls) FILTER (WHERE per = 'CY') AS cy,
+           sum(sls) FILTER (WHERE per = 'PY') AS py
+    FROM tf_base WHERE cat IS NOT NULL
+    GROUP BY ship_to_id, tf, cat
+), per_all AS (
+    SELECT ship_to_id AS cust, tf, 'all' AS cat,
+           sum(sls) FILTER (WHERE per = 'CY') AS cy,
+           sum(sls) FILTER (WHERE per = 'PY') AS py
+    FROM tf_base
+    GROUP BY ship_to_id, tf
+)
+SELECT cust, tf, cat,
+       CAST(coalesce(cy, 0) AS DECIMAL(18,2)) AS cy,
+       CAST(coalesce(py, 0) AS DECIMAL(18,2)) AS py
+FROM (SELECT * FROM per_cat UNION ALL SELECT * FROM per_all) t

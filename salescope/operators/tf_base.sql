@@ -1,0 +1,5 @@
+-- uses: periods, base
+-- Every base row under the year-to-date timeframe, and month-to-date rows again under fm.
+SELECT 'fy' AS tf, fy AS per, * FROM base
+UNION ALL
+SELECT 'fm' AS tf, left(fm, 2) AS per, * FROM base WHERE fm IS NOT NULL

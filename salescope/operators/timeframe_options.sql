@@ -1,0 +1,3 @@
+-- uses: periods, base, active_customers
+SELECT c.ship_to_id AS cust, t.key, t.value
+FROM active_customers c CROSS JOIN (VALUES ('fm', 'MTD'), ('fy', 'YTD')) t(key, value)

@@ -1,0 +1,18 @@
+-- uses: periods, base, tf_base, item_totals, item_labels
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY cust, tf, is_all, cat ORDER BY qty DESC NULLS LAST) AS r
+    FROM item_totals WHERE per = 'CY'
+)
+SELECT c.cust, c.tf, c.cat, c.item_id, l.vendor, l.item, l.itemdesc,
+       c.sls AS slscy,
+       coalesce(p.sls, 0) AS slspy,
+       CAST(c.sls - coalesce(p.sls, 0) AS DECIMAL(18,2)) AS slsvar,
+       CAST(c.qty AS BIGINT) AS qtycy,
+       CAST(coalesce(p.qty, 0) AS BIGINT) AS qtypy,
+       c.r
+FROM ranked c
+LEFT JOIN item_totals p
+  ON p.per = 'PY' AND p.cust = c.cust AND p.tf = c.tf AND p.is_all = c.is_all
+ AND p.cat = c.cat AND p.item_id = c.item_id
+LEFT JOIN item_labels l ON l.item_id = c.item_id
+WHERE c.r <= 50

@@ -1,0 +1,16 @@
+-- uses: periods, base, tf_base, group_totals
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY cust, tf, is_all, cat ORDER BY sls DESC NULLS LAST) AS r
+    FROM group_totals WHERE per = 'CY'
+), labels AS (
+    SELECT product_group_id AS rcat,
+           replace(trim(arg_min_null(product_group_desc, product_group_key)), '&', '') AS rcatdesc
+    FROM dim_productgroup GROUP BY product_group_id
+)
+SELECT c.cust, c.tf, c.cat, c.rcat, l.rcatdesc, c.sls AS cy, p.sls AS py, c.r
+FROM ranked c
+LEFT JOIN group_totals p
+  ON p.per = 'PY' AND p.cust = c.cust AND p.tf = c.tf AND p.is_all = c.is_all
+ AND p.cat = c.cat AND p.rcat = c.rcat
+LEFT JOIN labels l ON l.rcat = c.rcat
+WHERE c.r <= 10

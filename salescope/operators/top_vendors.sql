@@ -1,0 +1,22 @@
+-- uses: periods, base, tf_base, vendor_totals
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY cust, tf, is_all, cat ORDER BY sls DESC NULLS LAST) AS r
+    FROM vendor_totals WHERE per = 'CY'
+), labels AS (
+    SELECT legacy_vendor_nbr AS vendor_id,
+           replace(trim(arg_min_null(vendor_name, supplier_key)), '&', '') AS vendor
+    FROM dim_supplier WHERE legacy_vendor_nbr IS NOT NULL GROUP BY legacy_vendor_nbr
+)
+SELECT c.cust, c.tf, c.cat, c.vendor_id, l.vendor,
+       c.sls AS slscy,
+       coalesce(p.sls, 0) AS slspy,
+       CAST(c.sls - coalesce(p.sls, 0) AS DECIMAL(18,2)) AS slsvar,
+       CAST(c.qty AS BIGINT) AS qtycy,
+       CAST(coalesce(p.qty, 0) AS BIGINT) AS qtypy,
+       c.r
+FROM ranked c
+LEFT JOIN vendor_totals p
+  ON p.per = 'PY' AND p.cust = c.cust AND p.tf = c.tf AND p.is_all = c.is_all
+ AND p.cat = c.cat AND p.vendor_id = c.vendor_id
+LEFT JOIN labels l ON l.vendor_id = c.vendor_id
+WHERE c.r <= 50

@@ -1,0 +1,9 @@
+-- uses: periods, base, tf_base
+WITH t AS (
+    SELECT ship_to_id AS cust, tf, per, cat, vendor_id,
+           CAST(sum(sls) AS DECIMAL(18,2)) AS sls, sum(qty) AS qty
+    FROM tf_base GROUP BY ship_to_id, tf, per, cat, vendor_id
+)
+SELECT cust, tf, per, false AS is_all, cat, vendor_id, sls, qty FROM t
+UNION ALL
+SELECT cust, tf, per, true, 'all', vendor_id, sum(sls), sum(qty) FROM t GROUP BY cust, tf, per, vendor_id

@@ -7,19 +7,22 @@ publish tables also write them under the session's work folder (see ``runtime``)
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import customers as cust_ops
-from salescope.operators import fiscal, kpis, options, quotes, rankings, sales, trends
-from salescope.plans import report
+from salescope.operators import (fiscal, insights, kpis, options, quality, quotes, rankings,
+                                 sales, trends)
+from salescope.plans import report, tables
+from salescope.plans.runtime import work_dir
 from salescope.sources.tables import Sources, read_sources
 
 log = logging.getLogger(__name__)
 
 
-def _inputs(spark: SparkSession, root: str, materialize_base: str = "persist") -> report.ReportInputs:
+def _inputs(spark: SparkSession, root: str, materialize_base: str = "none") -> report.ReportInputs:
     return report.prepare(read_sources(spark, root), materialize_base)
 
 
@@ -196,3 +199,62 @@ def category_options(spark: SparkSession, root: str) -> DataFrame:
 def customer_sales_report_frame(spark: SparkSession, root: str) -> DataFrame:
     """The report rows, built lazily (no table is written)."""
     return report.customer_sales_report(read_sources(spark, root))
+
+
+# -- input checks and analyses --------------------------------------------------------------
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.referential_integrity_report(read_sources(spark, root))
+
+
+def allow_list_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.allow_list_audit(read_sources(spark, root))
+
+
+def duplicate_ship_to_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_ship_to_report(read_sources(spark, root))
+
+
+def sales_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sales_duplicate_lines(read_sources(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(read_sources(spark, root))
+
+
+def order_fulfilment_lag(spark: SparkSession, root: str) -> DataFrame:
+    return insights.order_fulfilment_lag(read_sources(spark, root))
+
+
+def item_price_stats(spark: SparkSession, root: str) -> DataFrame:
+    return insights.item_price_stats(read_sources(spark, root))
+
+
+def approx_distinct_items_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    return insights.approx_distinct_items_per_customer(read_sources(spark, root))
+
+
+def approx_heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
+    return insights.approx_heavy_hitter_items(read_sources(spark, root))
+
+
+def dataset_id(root: str) -> str:
+    """A stable folder name for outputs derived from the inputs at ``root``."""
+    clean = root.rstrip("/")
+    digest = hashlib.sha1(clean.encode()).hexdigest()[:10]
+    return f"{clean.rsplit('/', 1)[-1]}-{digest}"
+
+
+def customer_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build the report, publish it as a new table version, and return the published table.
+
+    The calendar is validated first; a bad calendar raises before anything is written.
+    Publishing replaces the previous version in one step, and a rerun after a stop simply
+    publishes again (see ``tables``).
+    """
+    rows = report.customer_sales_report(read_sources(spark, root))
+    target = work_dir(spark, "customer_sales_report", dataset_id(root))
+    tables.publish(rows, target)
+    return tables.read_current(spark, target)
