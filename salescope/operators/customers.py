@@ -64,7 +64,7 @@ def last_purchase(src: Sources, sales: DataFrame | None = None) -> DataFrame:
     """
     fact = sales if sales is not None else src.table("fact_sales")
     days = src.small("calendar:dt", lambda: src.table("dim_fiscaldates").select(
-        F.col("date_key").alias("invoice_date_key"), "dt"))
+        F.col("date_key").alias("invoice_date_key"), "dt"), ("dim_fiscaldates",))
     per_key = (fact.select("invoice_date_key", "customer_key")
                .join(days, "invoice_date_key", "left")
                .groupBy("customer_key").agg(F.max("dt").alias("last_purchased")))

@@ -15,7 +15,7 @@ from salescope.sources.tables import Sources
 
 def _days(src: Sources, key_name: str) -> DataFrame:
     return src.small(f"calendar:dt:{key_name}", lambda: src.table("dim_fiscaldates").select(
-        F.col("date_key").alias(key_name), "dt"))
+        F.col("date_key").alias(key_name), "dt"), ("dim_fiscaldates",))
 
 
 def order_fulfilment_lag(src: Sources) -> DataFrame:

@@ -130,7 +130,8 @@ def late_arrival_report(src: Sources) -> DataFrame:
     Returns fiscal_month, lines, late_lines, late_sales, max_delay_days.
     """
     cal = src.small("calendar:months", lambda: src.table("dim_fiscaldates").select(
-        F.col("date_key").alias("invoice_date_key"), "dt", "date_fiscal_yyyymm"))
+        F.col("date_key").alias("invoice_date_key"), "dt", "date_fiscal_yyyymm"),
+        ("dim_fiscaldates",))
     lines = (src.table("fact_sales").select("invoice_date_key", "load_ts", "extended_price")
              .join(cal, "invoice_date_key"))
     delay = F.datediff(F.to_date("load_ts"), F.col("dt"))

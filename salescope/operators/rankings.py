@@ -2,18 +2,22 @@
 
 All five lists share one pipeline:
 
-1. ``period_totals``: sum the base by customer, timeframe, year, category and key, rounded to
-   cents; then add the all-categories scope by re-summing those rounded totals.
-2. Rank this year's totals within customer, timeframe and scope (``rank`` keeps ties, NULL
-   measures last) and keep rank <= N. Spark plans the filter as a per-partition top-k
-   (``WindowGroupLimit``) ahead of the window shuffle.
+1. ``period_totals``: fan each base row out to the keys the lists rank (product group,
+   vendor, item, returned item), sum by customer, timeframe, year, category and key, rounded
+   to cents; then add the all-categories scope by re-summing those rounded totals. One
+   aggregation serves every list.
+2. Rank this year's totals per list within customer, timeframe and scope (``rank`` keeps
+   ties, NULL measures last) and keep rank <= N. The literal bound on the rank lets Spark
+   plan a per-partition top-k (``WindowGroupLimit``) ahead of the window shuffle.
 3. Attach last year's total of the same customer, timeframe, scope and key with a plain
    equality join, so NULL keys and NULL categories never match a prior-year row.
-4. Attach display labels, one label row per lookup key.
+4. Attach display labels (broadcast lookups, one label row per key).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,65 +27,117 @@ from salescope.operators.timeframes import to_money, with_timeframes
 from salescope.sources.tables import Sources
 
 
-def period_totals(base: DataFrame, key: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rounded sales and summed quantity per cust, tf, per, scope and key.
+@dataclass(frozen=True)
+class ListSpec:
+    """One ranked list: which base column it ranks, by which measure, and how many."""
+
+    name: str
+    totals: str          # which totals it ranks: rcat, vendor, item or return
+    key: str             # the base column holding the ranked key
+    measure: str         # sls or qty
+    ascending: bool      # lowest first (returns) or highest first
+    n: int
+    zero_when_absent: bool
+
+
+def list_specs(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, ListSpec]:
+    specs = [
+        ListSpec("rcat", "rcat", "rcat", "sls", False, config.top_groups, False),
+        ListSpec("vendors", "vendor", "vendor_id", "sls", False, config.top_n, True),
+        ListSpec("item_sls", "item", "item_id", "sls", False, config.top_n, True),
+        ListSpec("item_qty", "item", "item_id", "qty", False, config.top_n, True),
+        ListSpec("returns", "return", "item_id", "sls", True, config.top_n, True),
+    ]
+    return {s.name: s for s in specs}
+
+
+def period_totals(base: DataFrame, specs: list[ListSpec],
+                  config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rounded sales and summed quantity per cust, tf, per, scope, totals kind and key.
 
-    ``is_all`` marks the all-categories scope, whose ``cat`` is ``config.all_key``; its
-    totals re-sum the per-category rounded totals. ``scope_cat`` is the category used to
-    match prior-year rows (NULL for lines without a category, so they match nothing).
+    Every base row is fanned out to the kinds of totals the requested lists need (its
+    product group, vendor, item and, for return order types, returned item), so all lists
+    share one aggregation. ``is_all`` marks the all-categories scope, whose ``cat`` is
+    ``config.all_key``; its totals re-sum the per-category rounded totals.
+    Returns cust, tf, per, is_all, cat, kind, key, sls, qty.
     """
-    t = with_timeframes(base.select("ship_to_id", "fy", "fm", "cat", key, "qty", "sls"))
-    per_cat = (t.groupBy("ship_to_id", "tf", "per", "cat", key)
+    kinds = {s.totals: s.key for s in specs}
+    is_return = ~F.col("order_type_code").isin(*config.non_return_types)
+    fan = []
+    for kind, column in kinds.items():
+        keep = is_return if kind == "return" else F.lit(True)
+        fan.append(F.when(keep, F.struct(F.lit(kind).alias("kind"), F.col(column).alias("key"))))
+    t = with_timeframes(base.select(
+        "ship_to_id", "fy", "fm", "cat", "qty", "sls",
+        F.inline(F.filter(F.array(*fan), lambda x: x.isNotNull()))))
+    per_cat = (t.groupBy("ship_to_id", "tf", "per", "cat", "kind", "key")
                .agg(to_money(F.sum("sls")).alias("sls"), F.sum("qty").alias("qty")))
     rolled = per_cat.groupingSets(
-        [["ship_to_id", "tf", "per", "cat", key], ["ship_to_id", "tf", "per", key]],
-        "ship_to_id", "tf", "per", "cat", key,
+        [["ship_to_id", "tf", "per", "kind", "key", "cat"], ["ship_to_id", "tf", "per", "kind", "key"]],
+        "ship_to_id", "tf", "per", "kind", "key", "cat",
     ).agg(F.sum("sls").alias("sls"), F.sum("qty").alias("qty"), F.grouping("cat").alias("g"))
     is_all = F.col("g") == 1
     return rolled.select(
-        F.col("ship_to_id").alias("cust"),
-        "tf",
-        "per",
-        is_all.alias("is_all"),
+        F.col("ship_to_id").alias("cust"), "tf", "per", is_all.alias("is_all"),
         F.when(is_all, F.lit(config.all_key)).otherwise(F.col("cat")).alias("cat"),
-        key,
+        "kind", "key",
         to_money("sls").alias("sls"),
         F.col("qty").cast("bigint").alias("qty"),
     )
 
 
-def rank_current_year(totals: DataFrame, key: str, measure: str, ascending: bool,
-                      n: int) -> DataFrame:
-    """This year's totals ranked within cust, tf and scope; ties kept, NULL measures last."""
-    order: Column = (F.col(measure).asc_nulls_last() if ascending
-                     else F.col(measure).desc_nulls_last())
-    scope = Window.partitionBy("cust", "tf", "is_all", "cat").orderBy(order)
-    cy = totals.where(F.col("per") == "CY").drop("per")
-    return cy.withColumn("r", F.rank().over(scope)).where(F.col("r") <= n)
-
-
-def _with_prior_year(ranked: DataFrame, totals: DataFrame, key: str,
-                     zero_when_absent: bool) -> DataFrame:
+def rank_current_year(totals: DataFrame, specs: list[ListSpec]) -> DataFrame:
+    """This year's totals ranked per list within cust, tf and scope; ties kept (``rank``),
+    NULL measures last. Keeps each list's top N."""
+    lists_of = None
+    order_value = None
+    limit = None
+    for kind in {s.totals for s in specs}:
+        names = F.array(*[F.lit(s.name) for s in specs if s.totals == kind])
+        lists_of = (F.when(F.col("kind") == kind, names) if lists_of is None
+                    else lists_of.when(F.col("kind") == kind, names))
+    for s in specs:
+        measure = F.col(s.measure).cast("decimal(38,2)")
+        value = measure if s.ascending else -measure
+        order_value = (F.when(F.col("list") == s.name, value) if order_value is None
+                       else order_value.when(F.col("list") == s.name, value))
+        limit = (F.when(F.col("list") == s.name, F.lit(s.n)) if limit is None
+                 else limit.when(F.col("list") == s.name, F.lit(s.n)))
+    cy = (totals.where(F.col("per") == "CY").drop("per")
+          .withColumn("list", F.explode(lists_of))
+          .withColumn("order_value", order_value))
+    scope = Window.partitionBy("list", "cust", "tf", "is_all", "cat").orderBy(
+        F.col("order_value").asc_nulls_last())
+    longest = max(s.n for s in specs)
+    ranked = cy.withColumn("r", F.rank().over(scope)).where(F.col("r") <= longest)
+    return ranked.where(F.col("r") <= limit).drop("order_value")
+
+
+def ranked_lists(base: DataFrame, specs: list[ListSpec],
+                 config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The shared ranking pipeline for several lists at once.
+
+    Returns list, cust, tf, is_all, cat, key, sls, qty, py_sls, py_qty, r. Prior-year
+    figures of lists that show 0 for a missing year are 0, the others NULL.
+    """
+    totals = period_totals(base, specs, config)
+    ranked = rank_current_year(totals, specs)
     prior = (totals.where(F.col("per") == "PY")
-             .select("cust", "tf", "is_all", "cat", key,
+             .select("cust", "tf", "is_all", "cat", "kind", "key",
                      F.col("sls").alias("py_sls"), F.col("qty").alias("py_qty")))
-    joined = ranked.join(prior, ["cust", "tf", "is_all", "cat", key], "left")
-    if zero_when_absent:
-        joined = (joined.withColumn("py_sls", F.coalesce("py_sls", F.lit(0).cast("decimal(18,2)")))
-                  .withColumn("py_qty", F.coalesce("py_qty", F.lit(0).cast("bigint"))))
-    return joined
-
-
-def ranked_list(base: DataFrame, key: str, measure: str, ascending: bool, n: int,
-                zero_when_absent: bool, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The shared ranking pipeline. Returns cust, tf, is_all, cat, key, sls, qty, py_sls,
-    py_qty, r."""
-    totals = period_totals(base, key, config)
-    ranked = rank_current_year(totals, key, measure, ascending, n)
-    return _with_prior_year(ranked, totals, key, zero_when_absent)
-
-
-def _money_columns(df: DataFrame) -> list[Column]:
+    joined = ranked.join(prior, ["cust", "tf", "is_all", "cat", "kind", "key"], "left")
+    zero = [s.name for s in specs if s.zero_when_absent]
+    zero_fill = F.col("list").isin(*zero) if zero else F.lit(False)
+    return joined.select(
+        "list", "cust", "tf", "is_all", "cat", "key", "sls", "qty",
+        F.when(zero_fill, F.coalesce("py_sls", F.lit(0).cast("decimal(18,2)")))
+         .otherwise(F.col("py_sls")).alias("py_sls"),
+        F.when(zero_fill, F.coalesce("py_qty", F.lit(0).cast("bigint")))
+         .otherwise(F.col("py_qty")).alias("py_qty"),
+        "r")
+
+
+def _money_columns() -> list[Column]:
     return [
         F.col("sls").alias("slscy"),
         F.col("py_sls").alias("slspy"),
@@ -102,7 +158,7 @@ def group_labels(src: Sources) -> DataFrame:
                 .agg(F.min_by("product_group_desc", "product_group_key").alias("desc"))
                 .select(F.col("product_group_id").alias("rcat"),
                         clean_label("desc").alias("rcatdesc")))
-    return src.small("labels:groups", build)
+    return src.small("labels:groups", build, ("dim_productgroup",))
 
 
 def vendor_labels(src: Sources) -> DataFrame:
@@ -113,7 +169,7 @@ def vendor_labels(src: Sources) -> DataFrame:
                 .agg(F.min_by("vendor_name", "supplier_key").alias("name"))
                 .select(F.col("legacy_vendor_nbr").alias("vendor_id"),
                         clean_label("name").alias("vendor")))
-    return src.small("labels:vendors", build)
+    return src.small("labels:vendors", build, ("dim_supplier",))
 
 
 def item_labels(src: Sources) -> DataFrame:
@@ -136,23 +192,42 @@ def item_labels(src: Sources) -> DataFrame:
                         clean_label("item_id").alias("item"),
                         clean_label("item_desc").alias("itemdesc"),
                         clean_label("vendor_name").alias("vendor")))
-    return src.small("labels:items", build)
+    return src.small("labels:items", build, ("dim_item",))
 
 
 # -- the five lists ------------------------------------------------------------------------
 
 
+def shape_list(src: Sources, ranked: DataFrame, name: str) -> DataFrame:
+    """One list's rows of ``ranked_lists`` output, with its labels and output columns."""
+    rows = ranked.where(F.col("list") == name)
+    if name == "rcat":
+        return (rows.withColumnRenamed("key", "rcat").join(group_labels(src), "rcat", "left")
+                .select("cust", "tf", "cat", "rcat", "rcatdesc",
+                        F.col("sls").alias("cy"), F.col("py_sls").alias("py"), "r"))
+    if name == "vendors":
+        return (rows.withColumnRenamed("key", "vendor_id").join(vendor_labels(src), "vendor_id", "left")
+                .select("cust", "tf", "cat", "vendor_id", "vendor", *_money_columns(), "r"))
+    return (rows.withColumnRenamed("key", "item_id").join(item_labels(src), "item_id", "left")
+            .select("cust", "tf", "cat", "item_id", "vendor", "item", "itemdesc",
+                    *_money_columns(), "r"))
+
+
+def ranked_sections(src: Sources, base: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Several lists from one shared pipeline, keyed by list name."""
+    specs = list_specs(src.config)
+    wanted = [specs[n] for n in (names or list(specs))]
+    ranked = ranked_lists(base, wanted, src.config)
+    return {s.name: shape_list(src, ranked, s.name) for s in wanted}
+
+
 def top_product_groups(src: Sources, base: DataFrame) -> DataFrame:
     """Top product groups by this year's sales, per category and over all categories.
 
     Last year is NULL when the group had no prior-year sales in that scope.
     Returns cust, tf, cat, rcat, rcatdesc, cy, py, r.
     """
-    cfg = src.config
-    ranked = ranked_list(base, "rcat", "sls", False, cfg.top_groups, False, cfg)
-    return (ranked.join(group_labels(src), "rcat", "left")
-            .select("cust", "tf", "cat", "rcat", "rcatdesc",
-                    F.col("sls").alias("cy"), F.col("py_sls").alias("py"), "r"))
+    return ranked_sections(src, base, ["rcat"])["rcat"]
 
 
 def top_vendors(src: Sources, base: DataFrame) -> DataFrame:
@@ -160,39 +235,22 @@ def top_vendors(src: Sources, base: DataFrame) -> DataFrame:
 
     Returns cust, tf, cat, vendor_id, vendor, slscy, slspy, slsvar, qtycy, qtypy, r.
     """
-    cfg = src.config
-    ranked = ranked_list(base, "vendor_id", "sls", False, cfg.top_n, True, cfg)
-    return (ranked.join(vendor_labels(src), "vendor_id", "left")
-            .select("cust", "tf", "cat", "vendor_id", "vendor", *_money_columns(ranked), "r"))
-
-
-def _top_items(src: Sources, base: DataFrame, measure: str, ascending: bool) -> DataFrame:
-    cfg = src.config
-    ranked = ranked_list(base, "item_id", measure, ascending, cfg.top_n, True, cfg)
-    return (ranked.join(item_labels(src), "item_id", "left")
-            .select("cust", "tf", "cat", "item_id", "vendor", "item", "itemdesc",
-                    *_money_columns(ranked), "r"))
+    return ranked_sections(src, base, ["vendors"])["vendors"]
 
 
 def top_items_by_sales(src: Sources, base: DataFrame) -> DataFrame:
     """Top items by this year's sales. Returns cust, tf, cat, item_id, vendor, item,
     itemdesc, slscy, slspy, slsvar, qtycy, qtypy, r."""
-    return _top_items(src, base, "sls", False)
+    return ranked_sections(src, base, ["item_sls"])["item_sls"]
 
 
 def top_items_by_quantity(src: Sources, base: DataFrame) -> DataFrame:
     """Top items by this year's shipped quantity; same columns as ``top_items_by_sales``."""
-    return _top_items(src, base, "qty", False)
-
-
-def return_lines(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Base rows on return order types: any non-null type not in the non-return list."""
-    return base.where(~F.col("order_type_code").isin(*config.non_return_types))
+    return ranked_sections(src, base, ["item_qty"])["item_qty"]
 
 
 def top_returns(src: Sources, base: DataFrame) -> DataFrame:
-    """Most-returned items: lowest (most negative) sales first; prior year counts returns only.
-
-    Same columns as ``top_items_by_sales``.
-    """
-    return _top_items(src, return_lines(base, src.config), "sls", True)
+    """Most-returned items: lowest (most negative) sales first, over return order types
+    only (any non-null type outside the non-return list); same columns as
+    ``top_items_by_sales``."""
+    return ranked_sections(src, base, ["returns"])["returns"]

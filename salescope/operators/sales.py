@@ -50,7 +50,7 @@ def period_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] |
         fact = fact.where(F.lit(False))
     else:
         fact = fact.where(F.col("invoice_date_key").between(F.lit(rng[0]), F.lit(rng[1])))
-    cal = src.small("periods", lambda: periods)
+    cal = src.small("periods", lambda: periods, ("dim_fiscaldates",))
     return fact.join(cal.withColumnRenamed("date_key", "invoice_date_key"), "invoice_date_key")
 
 
@@ -64,11 +64,12 @@ def sales_base(src: Sources, periods: DataFrame, key_range: tuple[str, str] | No
     """
     lines = period_lines(src, periods, key_range, sales)
     groups = src.small("base:groups", lambda: src.table("dim_productgroup").select(
-        "product_group_key", "cat", F.col("product_group_id").alias("rcat")))
+        "product_group_key", "cat", F.col("product_group_id").alias("rcat")), ("dim_productgroup",))
     carriers = src.carriers().select("carrier_key", F.col("order_type").alias("order_type_code"))
     suppliers = src.small("base:suppliers", lambda: src.table("dim_supplier").select(
-        "supplier_key", "vendor_id"))
-    customers = src.small("base:customers", lambda: allowed_customers(src).drop("legacy_customer"))
+        "supplier_key", "vendor_id"), ("dim_supplier",))
+    customers = src.small("base:customers", lambda: allowed_customers(src).drop("legacy_customer"),
+                          ("dim_customer",))
     joined = (lines
               .join(groups, "product_group_key", "left")
               .join(carriers, "carrier_key", "left")

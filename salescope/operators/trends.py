@@ -4,10 +4,11 @@ Each active ship-to gets a complete grid: every current-month weekday x category
 trend) and every current-year fiscal month x category (monthly trend), zero-filled.
 
 The grid axes (days, months, categories) are bounded by the calendar and the category list,
-so they are read back once as literal arrays (with an explicit bound check) and each
-customer's grid is generated with ``explode``: no cartesian join is planned. Sales reach the
-grid through one aggregation over the union of zero cells and sales contributions, keyed by
-customer, day and category, so a customer with many lines is spread over many keys.
+so they are read back once (with an explicit bound check) as a literal list of cells. Only
+the cells that have sales travel through a shuffle, aggregated by customer, timeframe,
+category and day (a customer with many lines is spread over many keys). Each customer's
+dense, ordered array is then generated in place by looking every grid cell up in that
+customer's map of sparse cells: no cartesian join is planned and no zero cell is shuffled.
 """
 
 from __future__ import annotations
@@ -40,8 +41,10 @@ def category_axis(src: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFr
 
 
 def _axis_values(src: Sources, config: ReportConfig) -> list[str]:
-    rows = collect_bounded(category_axis(src, config), MAX_CATEGORIES, "category axis")
-    return sorted(r["cat"] for r in rows)
+    def compute() -> list[str]:
+        rows = collect_bounded(category_axis(src, config), MAX_CATEGORIES, "category axis")
+        return sorted(r["cat"] for r in rows)
+    return src.memo("trend:axis", compute)
 
 
 def trend_days(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -78,13 +81,6 @@ def day_spine(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_C
         "date_id", "date_id_py", "dt", _explode_values(cats, "cat"))
 
 
-def _grid(customers: DataFrame, spine_rows: list, fields: list[str]) -> DataFrame:
-    cells = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in spine_rows])
-    zero = F.lit(0).cast(MONEY)
-    return customers.select(F.col("ship_to_id").alias("cust"), F.inline(cells)).select(
-        "cust", *fields, zero.alias("cy"), zero.alias("py"))
-
-
 def _sales_by(base: DataFrame, keys: list[str], config: ReportConfig) -> DataFrame:
     """Sales per customer and keys, per category and for ``all``, rounded to cents."""
     agg = base.groupingSets([["ship_to_id", *keys, "cat"], ["ship_to_id", *keys]],
@@ -96,57 +92,125 @@ def _sales_by(base: DataFrame, keys: list[str], config: ReportConfig) -> DataFra
                     to_money("sls").alias("sls")))
 
 
-def daily_trend(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
+def trend_spine(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> list[tuple]:
+    """Every grid cell as (tf, cat, dt), in report order: daily cells under ``fm`` (hidden
+    category excluded) and monthly cells under ``fy``. Read back once, bounded."""
+    def compute() -> list[tuple]:
+        cats = _axis_values(src, config)
+        days = collect_bounded(trend_days(src, periods, config).select("date_id"), MAX_DAYS,
+                               "trend days")
+        months = collect_bounded(trend_months(periods).select("date_id"), MAX_MONTHS,
+                                 "trend months")
+        cells = [("fm", c, d["date_id"]) for d in days for c in cats if c != config.hidden_category]
+        cells += [("fy", c, m["date_id"]) for m in months for c in cats]
+        return sorted(cells)
+    return src.memo("trend:spine", compute)
+
+
+def trend_cells(src: Sources, base: DataFrame, periods: DataFrame,
                 config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per customer, kept weekday and category: that day's sales and its comparable day's.
+    """Sparse trend cells: cust, tf, cat, dt, cy, py for grid cells with any sales.
 
-    Only month-to-date sales of either year count. Returns cust, date_id, cat, cy, py.
+    Daily cells take month-to-date sales of the day (cy) and of its comparable prior-year day
+    (py); monthly cells take the fiscal month's sales of each year. Only cells of the grid
+    are produced; the zero cells are added when the arrays are built.
     """
-    days = trend_days(src, periods, config)
-    cats = [c for c in _axis_values(src, config) if c != config.hidden_category]
-    day_rows = collect_bounded(days.select("date_id"), MAX_DAYS, "trend days")
-    spine = [{"date_id": d["date_id"], "cat": c} for d in day_rows for c in cats]
-    grid = _grid(customers, spine, ["date_id", "cat"])
+    spine = trend_spine(src, periods, config)
+    day_cats = sorted({c for tf, c, _ in spine if tf == "fm"})
+    month_cats = sorted({c for tf, c, _ in spine if tf == "fy"})
+    zero = F.lit(0).cast(MONEY)
 
+    days = F.broadcast(trend_days(src, periods, config).select("date_id", "date_id_py"))
     daily = _sales_by(base.where(F.col("fm").isNotNull()), ["date_id"], config)
-    daily = daily.where(F.col("cat").isin(*cats))
-    day_map = F.broadcast(days.select("date_id", "date_id_py"))
-    zero = F.lit(0).cast(MONEY)
-    cy = (daily.join(day_map.select("date_id"), "date_id", "left_semi")
-          .select("cust", "date_id", "cat", F.col("sls").alias("cy"), zero.alias("py")))
-    py = (daily.withColumnRenamed("date_id", "date_id_py")
-          .join(day_map.where(F.col("date_id_py").isNotNull()), "date_id_py")
-          .select("cust", "date_id", "cat", zero.alias("cy"), F.col("sls").alias("py")))
-    cells = grid.unionByName(cy).unionByName(py)
-    return (cells.groupBy("cust", "date_id", "cat")
+    daily = daily.where(F.col("cat").isin(*day_cats))
+    day_cy = (daily.join(days.select("date_id"), "date_id", "left_semi")
+              .select("cust", F.lit("fm").alias("tf"), "cat", F.col("date_id").alias("dt"),
+                      F.col("sls").alias("cy"), zero.alias("py")))
+    day_py = (daily.withColumnRenamed("date_id", "date_id_py")
+              .join(days.where(F.col("date_id_py").isNotNull()), "date_id_py")
+              .select("cust", F.lit("fm").alias("tf"), "cat", F.col("date_id").alias("dt"),
+                      zero.alias("cy"), F.col("sls").alias("py")))
+
+    months = F.broadcast(trend_months(periods))
+    monthly = (_sales_by(base, ["mm", "fy"], config).where(F.col("cat").isin(*month_cats))
+               .join(months, "mm")
+               .select("cust", F.lit("fy").alias("tf"), "cat", F.col("date_id").alias("dt"),
+                       F.when(F.col("fy") == "CY", F.col("sls")).otherwise(zero).alias("cy"),
+                       F.when(F.col("fy") == "PY", F.col("sls")).otherwise(zero).alias("py")))
+    cells = day_cy.unionByName(day_py).unionByName(monthly)
+    return (cells.groupBy("cust", "tf", "cat", "dt")
             .agg(F.sum("cy").cast(MONEY).alias("cy"), F.sum("py").cast(MONEY).alias("py")))
 
 
-def monthly_trend(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
-                  config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per customer, current-year fiscal month and category: sales of that month this year
-    and of the same fiscal month last year. Returns cust, date_id, cat, cy, py."""
-    months = trend_months(periods)
-    cats = _axis_values(src, config)
-    month_rows = collect_bounded(months.select("date_id"), MAX_MONTHS, "trend months")
-    spine = [{"date_id": m["date_id"], "cat": c} for m in month_rows for c in cats]
-    grid = _grid(customers, spine, ["date_id", "cat"])
+def _cell_position(spine: list[tuple]) -> Column:
+    """0-based position of a (tf, cat, dt) cell in ``spine``, computed from small literal
+    axes (the spine is sorted by tf, then cat, then dt, and is a full product per tf)."""
+    pos = None
+    offset = 0
+    for tf in sorted({t for t, _, _ in spine}):
+        cats = sorted({c for t, c, _ in spine if t == tf})
+        dts = sorted({d for t, _, d in spine if t == tf})
+        cat_pos = F.array_position(F.array(*[F.lit(c) for c in cats]), F.col("cat")) - 1
+        dt_pos = F.array_position(F.array(*[F.lit(d) for d in dts]), F.col("dt")) - 1
+        here = F.lit(offset) + cat_pos * F.lit(len(dts)) + dt_pos
+        pos = F.when(F.col("tf") == tf, here) if pos is None else pos.when(F.col("tf") == tf, here)
+        offset += len(cats) * len(dts)
+    return pos.cast("int")
 
-    monthly = _sales_by(base, ["mm", "fy"], config).where(F.col("cat").isin(*cats))
-    monthly = monthly.join(F.broadcast(months), "mm")
+
+def dense_trend(spine: list[tuple], cells: Column) -> Column:
+    """The full, ordered trend array of one customer from its map of sparse cells.
+
+    ``cells`` maps a cell's position in ``spine`` to struct(cy, py) (NULL when the customer
+    has none); every grid cell is looked up by position and missing ones are zero.
+    """
     zero = F.lit(0).cast(MONEY)
-    contrib = monthly.select(
-        "cust", "date_id", "cat",
-        F.when(F.col("fy") == "CY", F.col("sls")).otherwise(zero).alias("cy"),
-        F.when(F.col("fy") == "PY", F.col("sls")).otherwise(zero).alias("py"))
-    cells = grid.unionByName(contrib)
-    return (cells.groupBy("cust", "date_id", "cat")
-            .agg(F.sum("cy").cast(MONEY).alias("cy"), F.sum("py").cast(MONEY).alias("py")))
+    grid = F.array(*[F.struct(F.lit(tf).alias("tf"), F.lit(cat).alias("cat"),
+                              F.lit(dt).cast(T.IntegerType()).alias("dt"))
+                     for tf, cat, dt in spine])
+
+    def cell(k: Column, i: Column) -> Column:
+        hit = F.element_at(cells, i)
+        return F.struct(k["tf"].alias("tf"), k["cat"].alias("cat"), k["dt"].alias("dt"),
+                        F.coalesce(hit["cy"], zero).alias("cy"),
+                        F.coalesce(hit["py"], zero).alias("py"))
+    return F.transform(grid, cell)
+
+
+def trend_arrays(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
+                 config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per active customer, its complete trend array: ship_to_id, trend.
 
+    Only the sparse cells are shuffled (one small map per customer, keyed by grid position);
+    the dense, ordered array is generated in place from the grid axes.
+    """
+    spine = trend_spine(src, periods, config)
+    cells = trend_cells(src, base, periods, config)
+    maps = cells.groupBy(F.col("cust").alias("ship_to_id")).agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            _cell_position(spine).alias("k"), F.struct("cy", "py").alias("v")))).alias("cells"))
+    return (customers.select("ship_to_id").join(maps, "ship_to_id", "left")
+            .select("ship_to_id", dense_trend(spine, F.col("cells")).alias("trend")))
+
+
+def sales_trend(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
+                config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every grid cell of every active customer: cust, tf, cat, dt, cy, py (zero-filled)."""
+    arrays = trend_arrays(src, base, periods, customers, config)
+    return arrays.select(F.col("ship_to_id").alias("cust"), F.inline("trend"))
 
-def sales_trend(daily: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Daily rows under ``fm`` and monthly rows under ``fy``: cust, tf, cat, dt, cy, py."""
-    def tag(df: DataFrame, tf: str) -> DataFrame:
-        return df.select("cust", F.lit(tf).alias("tf"), "cat",
-                         F.col("date_id").cast(T.IntegerType()).alias("dt"), "cy", "py")
-    return tag(daily, "fm").unionByName(tag(monthly, "fy"))
+
+def daily_trend(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
+                config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per customer, kept current-month weekday and category: that day's sales and its
+    comparable prior-year day's. Returns cust, date_id, cat, cy, py."""
+    flat = sales_trend(src, base, periods, customers, config)
+    return flat.where(F.col("tf") == "fm").select("cust", F.col("dt").alias("date_id"), "cat", "cy", "py")
+
+
+def monthly_trend(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
+                  config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per customer, current-year fiscal month and category: the month's sales this year and
+    in the same fiscal month last year. Returns cust, date_id, cat, cy, py."""
+    flat = sales_trend(src, base, periods, customers, config)
+    return flat.where(F.col("tf") == "fy").select("cust", F.col("dt").alias("date_id"), "cat", "cy", "py")

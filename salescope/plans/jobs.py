@@ -177,10 +177,7 @@ def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_trend(spark: SparkSession, root: str) -> DataFrame:
     inp = _inputs(spark, root)
-    cfg = inp.src.config
-    return trends.sales_trend(
-        trends.daily_trend(inp.src, inp.base, inp.periods, inp.customers, cfg),
-        trends.monthly_trend(inp.src, inp.base, inp.periods, inp.customers, cfg))
+    return trends.sales_trend(inp.src, inp.base, inp.periods, inp.customers, inp.src.config)
 
 
 def timeframe_options(spark: SparkSession, root: str) -> DataFrame:

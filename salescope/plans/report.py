@@ -6,10 +6,10 @@ Plan shape:
 2. Build the base table once and materialise it; every section reads it.
 3. Build the flat sections (header, KPIs, ranked lists, trends, options).
 4. Nest: union all per-ship-to sections into one frame (one struct column per section) and
-   group once by ship_to_id with a ``collect_list`` per section: one shuffle for all twelve
-   sections instead of twelve aggregations and twelve joins. Arrays are ordered with
-   ``sort_array`` over a (sort key, payload) struct, so the order never depends on the input
-   order or partitioning.
+   group once by ship_to_id with a ``collect_list`` per section: one shuffle for eleven
+   sections instead of eleven aggregations and joins. Elements are collected as structs
+   whose field order is the wanted element order and sorted with ``sort_array``, so the
+   order never depends on the input order or partitioning. The trend section arrives already nested (see ``trends.trend_arrays``).
 5. Quotes and projects belong to accounts: they are nested once per account and attached to
    each ship-to by its account prefix.
 """
@@ -69,7 +69,8 @@ def prepare(src: Sources, materialize_base: str = "checkpoint",
             sales: DataFrame | None = None) -> ReportInputs:
     """Validate the calendar, then build (and materialise) the base table and the row set."""
     cutoffs = require_cutoffs(src.table("dim_fiscaldates"))
-    periods = src.small("periods", lambda: fiscal_periods(src.table("dim_fiscaldates"), cutoffs))
+    periods = src.small("periods", lambda: fiscal_periods(src.table("dim_fiscaldates"), cutoffs),
+                        ("dim_fiscaldates",))
     base = materialize(sales_base(src, periods, period_key_range(periods), sales), materialize_base)
     customers = cust_ops.active_customers(src, base)
     return ReportInputs(src=src, cutoffs=cutoffs, periods=periods, base=base, customers=customers)
@@ -82,24 +83,23 @@ def flat_sections(inp: ReportInputs) -> dict[str, DataFrame]:
     src, base, periods, customers = inp.src, inp.base, inp.periods, inp.customers
     cfg = src.config
     spend = kpis.spend_kpi(base, cfg)
-    daily = trends.daily_trend(src, base, periods, customers, cfg)
-    monthly = trends.monthly_trend(src, base, periods, customers, cfg)
     return {
         "cust_data": cust_ops.customer_header(src, customers),
         "spend": spend,
         "orders": kpis.order_kpi(base, periods, cfg),
-        "trend": trends.sales_trend(daily, monthly),
         "cat": kpis.category_spend(base, src.categories()),
-        "rcat": rankings.top_product_groups(src, base),
-        "vendors": rankings.top_vendors(src, base),
-        "item_sls": rankings.top_items_by_sales(src, base),
-        "item_qty": rankings.top_items_by_quantity(src, base),
-        "returns": rankings.top_returns(src, base),
+        **rankings.ranked_sections(src, base),
         "tf": options.timeframe_options(customers),
         "category": options.category_options(spend, src.categories(), cfg),
     }
 
 
+def array_sections(inp: ReportInputs) -> dict[str, DataFrame]:
+    """Sections built directly as one ordered array per ship-to: ship_to_id, <section>."""
+    return {"trend": trends.trend_arrays(inp.src, inp.base, inp.periods, inp.customers,
+                                         inp.src.config)}
+
+
 def account_sections(inp: ReportInputs) -> dict[str, DataFrame]:
     return {
         "quotes": quotes.open_quotes(inp.src, inp.periods),
@@ -110,33 +110,40 @@ def account_sections(inp: ReportInputs) -> dict[str, DataFrame]:
 # -- element order --------------------------------------------------------------------------
 
 
-def _sort_key(name: str, config_all: str) -> Callable[[], Column]:
+def _sortable(name: str, config_all: str) -> tuple[Column, Callable[[Column], Column]]:
+    """A struct whose field order is the section's element order, and the function that
+    turns a sorted element back into the section's payload (dropping helper fields).
+
+    Sorting these structs with ``sort_array`` orders the elements as the report wants:
+    the listed sort keys first, the remaining payload fields breaking ties, nulls first.
+    """
     fields = SECTION_FIELDS[name]
     if name == "rcat":
-        return lambda: F.struct("tf", "cat", (-F.col("cy")).alias("cy_desc"), "rcatdesc", "py")
-    if name in ("vendors", "item_sls", "item_qty", "returns"):
-        rest = [f for f in fields if f not in ("tf", "cat")]
-        return lambda: F.struct("tf", "cat", "r", *rest)
-    if name == "category":
-        return lambda: F.struct((F.col("key") != config_all).alias("not_all"), "value", "key")
-    return lambda: F.struct(*fields)
-
-
-def _element(name: str, config_all: str) -> Column:
-    """A (sort key, payload) struct; sorting these orders the payloads as the report wants."""
-    payload = F.struct(*SECTION_FIELDS[name])
-    return F.struct(_sort_key(name, config_all)().alias("k"), payload.alias("v"))
-
-
-def _nest(tagged: DataFrame, key: str, names: list[str]) -> DataFrame:
-    return tagged.groupBy(key).agg(*[
-        F.transform(F.sort_array(F.collect_list(f"__{n}")), lambda x: x["v"]).alias(n)
-        for n in names])
+        order = ["tf", "cat", "cy_desc", "rcatdesc", "py", "cy"]
+        extra = {"cy_desc": -F.col("cy")}
+    elif name in ("vendors", "item_sls", "item_qty", "returns"):
+        order = ["tf", "cat", "r", *[f for f in fields if f not in ("tf", "cat")]]
+        extra = {}
+    elif name == "category":
+        order = ["not_all", "value", "key"]
+        extra = {"not_all": F.col("key") != config_all}
+    else:
+        return F.struct(*fields), lambda x: x
+    sortable = F.struct(*[(extra[f] if f in extra else F.col(f)).alias(f) for f in order])
+    return sortable, lambda x: F.struct(*[x[f].alias(f) for f in fields])
+
+
+def _nest(tagged: DataFrame, key: str, names: list[str], config_all: str) -> DataFrame:
+    aggs = []
+    for n in names:
+        _, payload = _sortable(n, config_all)
+        aggs.append(F.transform(F.sort_array(F.collect_list(f"__{n}")), payload).alias(n))
+    return tagged.groupBy(key).agg(*aggs)
 
 
 def _tagged_union(frames: dict[str, DataFrame], key: str, config_all: str) -> DataFrame:
     """One row per section row: the key plus one struct column per section (others NULL)."""
-    shaped = {n: df.select(F.col("cust").alias(key), _element(n, config_all).alias(f"__{n}"))
+    shaped = {n: df.select(F.col("cust").alias(key), _sortable(n, config_all)[0].alias(f"__{n}"))
               for n, df in frames.items()}
     types = {n: df.schema[f"__{n}"].dataType for n, df in shaped.items()}
     union = None
@@ -148,19 +155,22 @@ def _tagged_union(frames: dict[str, DataFrame], key: str, config_all: str) -> Da
     return union
 
 
-def nest_report(inp: ReportInputs, flat: dict[str, DataFrame],
+def nest_report(inp: ReportInputs, flat: dict[str, DataFrame], arrays_of: dict[str, DataFrame],
                 by_account: dict[str, DataFrame]) -> DataFrame:
-    """Assemble the report rows from flat sections. Empty sections become ``[]``."""
+    """Assemble the report rows from flat and pre-nested sections. Empty sections are ``[]``."""
     cfg = inp.src.config
-    per_ship_to = _nest(_tagged_union(flat, "ship_to_id", cfg.all_key), "ship_to_id", list(flat))
-    per_account = _nest(_tagged_union(by_account, "account", cfg.all_key), "account", list(by_account))
-    rows = (inp.customers
-            .join(per_ship_to, "ship_to_id", "left")
-            .withColumn("account", F.left(F.col("ship_to_id"), F.lit(cfg.account_prefix_len)))
+    per_ship_to = _nest(_tagged_union(flat, "ship_to_id", cfg.all_key), "ship_to_id", list(flat),
+                        cfg.all_key)
+    per_account = _nest(_tagged_union(by_account, "account", cfg.all_key), "account",
+                        list(by_account), cfg.all_key)
+    rows = inp.customers.join(per_ship_to, "ship_to_id", "left")
+    for frame in arrays_of.values():
+        rows = rows.join(frame, "ship_to_id", "left")
+    rows = (rows.withColumn("account", F.left(F.col("ship_to_id"), F.lit(cfg.account_prefix_len)))
             .join(per_account, "account", "left"))
     arrays = {}
     for n in SECTION_FIELDS:
-        arr_type = (per_ship_to.schema[n] if n in flat else per_account.schema[n]).dataType
+        arr_type = rows.schema[n].dataType
         arrays[n] = F.coalesce(F.col(n), F.array().cast(arr_type)).alias(n)
     return rows.select(F.lit(cfg.origin).alias("origin"), "customer_id", "ship_to_id",
                        "legacy_customer", *[arrays[n] for n in SECTION_FIELDS])
@@ -169,4 +179,4 @@ def nest_report(inp: ReportInputs, flat: dict[str, DataFrame],
 def customer_sales_report(src: Sources, materialize_base: str = "checkpoint") -> DataFrame:
     """Build the report (lazy; nothing is written). Raises CalendarError on a bad calendar."""
     inp = prepare(src, materialize_base)
-    return nest_report(inp, flat_sections(inp), account_sections(inp))
+    return nest_report(inp, flat_sections(inp), array_sections(inp), account_sections(inp))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.config import DEFAULT_CONFIG, ReportConfig
-from salescope.functions.joins import bounded_broadcast
 
 MONEY4 = T.DecimalType(18, 4)
 MONEY2 = T.DecimalType(18, 2)
@@ -113,10 +112,10 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Dimensions whose size does not grow with the facts; they are broadcast after a row-count check.
-FIXED_DIMENSIONS = (
+# Dimension tables: joined to the facts, broadcast only after a row-count check.
+DIMENSIONS = (
     "dim_fiscaldates", "dim_codes", "dim_location", "dim_productgroup",
-    "dim_item", "dim_supplier", "dim_invloc",
+    "dim_item", "dim_supplier", "dim_invloc", "dim_customer", "customer_list",
 )
 
 
@@ -142,6 +141,8 @@ class Sources:
     config: ReportConfig = DEFAULT_CONFIG
     frames: dict[str, DataFrame] = field(default_factory=dict)
     _small: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _rows: dict[str, int] = field(default_factory=dict, repr=False)
+    _values: dict[str, object] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame],
@@ -161,16 +162,42 @@ class Sources:
         frames[name] = df
         return Sources(spark=self.spark, root=self.root, config=self.config, frames=frames)
 
-    def small(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A dimension-sized frame, broadcast-hinted only if its row count is within bound."""
+    def table_rows(self, name: str) -> int:
+        """Row count of an input dimension. All dimensions are counted together in one job
+        (Parquet answers a bare count from its footers), once per ``Sources``."""
+        if name not in self._rows:
+            names = [n for n in DIMENSIONS if n in self.frames or self.root is not None]
+            counts = None
+            for n in names:
+                part = self.table(n).agg(F.lit(n).alias("t"), F.count(F.lit(1)).alias("n"))
+                counts = part if counts is None else counts.unionByName(part)
+            self._rows.update({r["t"]: int(r["n"]) for r in counts.collect()})
+        return self._rows[name]
+
+    def small(self, key: str, build: Callable[[], DataFrame], bound_by: tuple[str, ...]) -> DataFrame:
+        """A frame derived from dimensions, broadcast-hinted only when it is provably small.
+
+        ``bound_by`` names the input tables whose row counts bound the frame's row count
+        (it is a filter, projection, per-key aggregate or key lookup of them). Beyond
+        ``config.broadcast_max_rows`` the frame is left to a shuffled join.
+        """
         if key not in self._small:
-            self._small[key] = bounded_broadcast(build(), self.config.broadcast_max_rows)
+            df = build()
+            if all(self.table_rows(t) <= self.config.broadcast_max_rows for t in bound_by):
+                df = F.broadcast(df)
+            self._small[key] = df
         return self._small[key]
 
+    def memo(self, key: str, compute: Callable[[], object]) -> object:
+        """Compute a small driver-side value (such as a grid axis) once per ``Sources``."""
+        if key not in self._values:
+            self._values[key] = compute()
+        return self._values[key]
+
     # -- fixed dimensions and the code lists carried in dim_codes ------------------------
 
     def dim(self, name: str) -> DataFrame:
-        return self.small(name, lambda: self.table(name))
+        return self.small(name, lambda: self.table(name), (name,))
 
     def _code_set(self, code_set: str, key: str, code: str, label: str) -> DataFrame:
         def build() -> DataFrame:
@@ -178,7 +205,7 @@ class Sources:
                     .where(F.col("code_set") == code_set)
                     .select(F.col("code_key").alias(key), F.col("code").alias(code),
                             F.col("label").alias(label)))
-        return self.small(f"codes:{code_set}", build)
+        return self.small(f"codes:{code_set}", build, ("dim_codes",))
 
     def carriers(self) -> DataFrame:
         """carrier_key -> order_type (the order type lives on the carrier)."""
@@ -198,7 +225,7 @@ class Sources:
         def build() -> DataFrame:
             return (self.table("dim_productgroup").where(F.col("cat").isNotNull())
                     .groupBy("cat").agg(F.min("cat_desc").alias("cat_desc")))
-        return self.small("categories", build)
+        return self.small("categories", build, ("dim_productgroup",))
 
 
 def read_sources(spark: SparkSession, root: str, config: ReportConfig = DEFAULT_CONFIG) -> Sources:
