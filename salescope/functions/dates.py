@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def parse_date_key(col: Column | str) -> Column:
     """The day a key names, or NULL unless it is exactly eight digits naming a real day."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def is_valid_date_key(col: Column | str) -> Column:

@@ -17,7 +17,8 @@ from salescope.operators import (fiscal, insights, kpis, options, quality, quote
                                  sales, trends)
 from salescope.plans import report, tables
 from salescope.plans.runtime import work_dir
-from salescope.sources.tables import Sources, read_sources
+from salescope.sources import landing
+from salescope.sources.tables import Sources, read_sources, table_path
 
 log = logging.getLogger(__name__)
 
@@ -255,3 +256,22 @@ def customer_sales_report(spark: SparkSession, root: str) -> DataFrame:
     target = work_dir(spark, "customer_sales_report", dataset_id(root))
     tables.publish(rows, target)
     return tables.read_current(spark, target)
+
+
+# -- landing files ----------------------------------------------------------------------------
+
+
+def ingest_sales_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the invoice-line file of ``root`` into a clean sales table and a quarantine (under
+    the work folder); returns the quarantined lines with their reason."""
+    src = read_sources(spark, root)
+    out = work_dir(spark, "ingest_sales", dataset_id(root))
+    return landing.ingest_files(src, [table_path(root, "fact_sales")], "fact_sales", out).quarantine
+
+
+def ingest_order_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load the order-line file of ``root`` into a clean orders table and a quarantine;
+    returns the quarantined lines with their reason."""
+    src = read_sources(spark, root)
+    out = work_dir(spark, "ingest_orders", dataset_id(root))
+    return landing.ingest_files(src, [table_path(root, "fact_orders")], "fact_orders", out).quarantine

@@ -71,7 +71,8 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(version_path(root, commit.version))
 
 
-def _commit(spark: SparkSession, root: str, seq: int, version: str, meta: dict) -> Commit:
+def commit(spark: SparkSession, root: str, seq: int, version: str, meta: dict) -> Commit:
+    """Add commit record ``seq`` naming ``version``; fails if that record already exists."""
     record = json.dumps({"seq": seq, "version": version, "meta": meta}, sort_keys=True)
     (spark.createDataFrame([(record,)], "value string").coalesce(1)
      .write.mode("errorifexists").text(f"{_root(root)}/_commits/{seq:0{SEQ_WIDTH}d}"))
@@ -90,12 +91,4 @@ def publish(df: DataFrame, root: str, meta: dict | None = None,
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(version_path(root, version))
-    return _commit(spark, root, seq, version, meta or {})
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_lit_columns(df: DataFrame, **values: object) -> DataFrame:
-    return df.select("*", *[F.lit(v).alias(k) for k, v in values.items()])
+    return commit(spark, root, seq, version, meta or {})
