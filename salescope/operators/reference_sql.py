@@ -10,10 +10,16 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
+# Reference SQL lives beside the code it states: batch jobs here, streaming jobs beside them.
+FOLDERS = (HERE, HERE.parent / "streaming")
 
 
 def _read(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    for folder in FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference SQL named {name!r}")
 
 
 def _uses(text: str) -> list[str]:
@@ -49,4 +55,4 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    return sorted(p.stem for folder in FOLDERS for p in folder.glob("*.sql"))

@@ -54,14 +54,10 @@ def period_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] |
     return fact.join(cal.withColumnRenamed("date_key", "invoice_date_key"), "invoice_date_key")
 
 
-def sales_base(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,
+def base_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,
                sales: DataFrame | None = None) -> DataFrame:
-    """Period invoice lines of allow-listed customers, summed by their descriptive columns.
-
-    Returns date_id, fy, fm, yyyy, mm, customer_id, ship_to_id, order_nbr, order_type_code,
-    cat, rcat, vendor_id, item_id, qty, sls. A missing product group, carrier or supplier
-    gives NULL columns; a line whose customer is unknown or not allow-listed is dropped.
-    """
+    """Period invoice lines of allow-listed customers with their descriptive columns, one row
+    per line (the base table before summing; also usable on a stream of lines)."""
     lines = period_lines(src, periods, key_range, sales)
     groups = src.small("base:groups", lambda: src.table("dim_productgroup").select(
         "product_group_key", "cat", F.col("product_group_id").alias("rcat")), ("dim_productgroup",))
@@ -70,13 +66,23 @@ def sales_base(src: Sources, periods: DataFrame, key_range: tuple[str, str] | No
         "supplier_key", "vendor_id"), ("dim_supplier",))
     customers = src.small("base:customers", lambda: allowed_customers(src).drop("legacy_customer"),
                           ("dim_customer",))
-    joined = (lines
-              .join(groups, "product_group_key", "left")
-              .join(carriers, "carrier_key", "left")
-              .join(suppliers, "supplier_key", "left")
-              .join(customers, "customer_key", "inner")
-              .withColumnRenamed("order_no", "order_nbr"))
-    return joined.groupBy(*BASE_KEYS).agg(
+    return (lines
+            .join(groups, "product_group_key", "left")
+            .join(carriers, "carrier_key", "left")
+            .join(suppliers, "supplier_key", "left")
+            .join(customers, "customer_key", "inner")
+            .withColumnRenamed("order_no", "order_nbr"))
+
+
+def sales_base(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,
+               sales: DataFrame | None = None) -> DataFrame:
+    """Period invoice lines of allow-listed customers, summed by their descriptive columns.
+
+    Returns date_id, fy, fm, yyyy, mm, customer_id, ship_to_id, order_nbr, order_type_code,
+    cat, rcat, vendor_id, item_id, qty, sls. A missing product group, carrier or supplier
+    gives NULL columns; a line whose customer is unknown or not allow-listed is dropped.
+    """
+    return base_lines(src, periods, key_range, sales).groupBy(*BASE_KEYS).agg(
         F.sum("qty_shipped").alias("qty"),
         F.sum("extended_price").alias("sls"),
     )

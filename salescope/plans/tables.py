@@ -92,3 +92,23 @@ def publish(df: DataFrame, root: str, meta: dict | None = None,
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(version_path(root, version))
     return commit(spark, root, seq, version, meta or {})
+
+
+def upsert(changed: DataFrame, root: str, keys: list[str], meta: dict | None = None) -> Commit:
+    """Replace the rows of ``changed``'s keys in the table at ``root`` (adding new keys) and
+    publish the result as a new version. Keys match NULL-safely.
+
+    Without a table format that rewrites single files, an upsert rewrites the table; it
+    stays one atomic step for readers.
+    """
+    spark = changed.sparkSession
+    current = read_current(spark, root)
+    if current is None:
+        merged = changed
+    else:
+        cond = None
+        for k in keys:
+            c = current[k].eqNullSafe(changed[k])
+            cond = c if cond is None else cond & c
+        merged = current.join(changed, cond, "left_anti").unionByName(changed.select(*current.columns))
+    return publish(merged, root, meta)

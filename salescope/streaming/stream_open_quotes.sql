@@ -1,0 +1,2 @@
+-- uses: periods, open_quotes
+SELECT * FROM open_quotes

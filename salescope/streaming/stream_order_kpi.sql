@@ -1,0 +1,2 @@
+-- uses: periods, base, order_first_dates, order_kpi
+SELECT * FROM order_kpi

@@ -1,0 +1,2 @@
+-- uses: periods, base, tf_base, spend_kpi
+SELECT * FROM spend_kpi

@@ -12,7 +12,7 @@ from tests.conftest import data_root
 # Shared building blocks of the SQL files; they are not jobs of their own.
 HELPERS = {"periods", "base", "tf_base", "categories", "item_totals", "return_totals",
            "vendor_totals", "group_totals"}
-JOBS = [n for n in available() if n not in HELPERS]
+JOBS = [n for n in available() if n not in HELPERS and hasattr(jobs, n)]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
