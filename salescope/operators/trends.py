@@ -161,20 +161,17 @@ def _cell_position(spine: list[tuple]) -> Column:
 def dense_trend(spine: list[tuple], cells: Column) -> Column:
     """The full, ordered trend array of one customer from its map of sparse cells.
 
-    ``cells`` maps a cell's position in ``spine`` to struct(cy, py) (NULL when the customer
-    has none); every grid cell is looked up by position and missing ones are zero.
+    ``cells`` maps a cell's position in ``spine`` to its complete element
+    struct(tf, cat, dt, cy, py), or is NULL when the customer has no sales cells. The grid is
+    a literal array of zero elements; each element is replaced by the customer's cell at the
+    same position when there is one (one lookup per element, no per-element construction).
     """
     zero = F.lit(0).cast(MONEY)
     grid = F.array(*[F.struct(F.lit(tf).alias("tf"), F.lit(cat).alias("cat"),
-                              F.lit(dt).cast(T.IntegerType()).alias("dt"))
+                              F.lit(dt).cast(T.IntegerType()).alias("dt"),
+                              zero.alias("cy"), zero.alias("py"))
                      for tf, cat, dt in spine])
-
-    def cell(k: Column, i: Column) -> Column:
-        hit = F.element_at(cells, i)
-        return F.struct(k["tf"].alias("tf"), k["cat"].alias("cat"), k["dt"].alias("dt"),
-                        F.coalesce(hit["cy"], zero).alias("cy"),
-                        F.coalesce(hit["py"], zero).alias("py"))
-    return F.transform(grid, cell)
+    return F.transform(grid, lambda k, i: F.coalesce(F.element_at(cells, i), k))
 
 
 def trend_arrays(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
@@ -188,7 +185,9 @@ def trend_arrays(src: Sources, base: DataFrame, periods: DataFrame, customers: D
     cells = trend_cells(src, base, periods, config)
     maps = cells.groupBy(F.col("cust").alias("ship_to_id")).agg(
         F.map_from_entries(F.collect_list(F.struct(
-            _cell_position(spine).alias("k"), F.struct("cy", "py").alias("v")))).alias("cells"))
+            _cell_position(spine).alias("k"),
+            F.struct("tf", "cat", F.col("dt").cast(T.IntegerType()).alias("dt"), "cy", "py").alias("v"))
+        )).alias("cells"))
     return (customers.select("ship_to_id").join(maps, "ship_to_id", "left")
             .select("ship_to_id", dense_trend(spine, F.col("cells")).alias("trend")))
 
