@@ -111,9 +111,24 @@ LINE_COLUMNS = [f.name for f in SCHEMAS["fact_sales"].fields if f.name != "load_
 def sales_duplicate_lines(src: Sources) -> DataFrame:
     """Invoice lines that arrive more than once, identical apart from their load time.
 
+    Two phases keep the shuffle small: first only a 64-bit fingerprint of each line is
+    counted (partial aggregation, 16 bytes per distinct line and task), then only lines
+    whose fingerprint occurs twice are grouped on their real columns, so the result is
+    exact (a fingerprint collision only adds a candidate, never a wrong group). The set of
+    repeated fingerprints is broadcast when it is small enough, else joined by shuffle.
+
     Returns the ten line columns, copies, first_load and last_load.
     """
-    return (src.table("fact_sales").groupBy(*LINE_COLUMNS)
+    sales = src.table("fact_sales")
+    fingerprint = F.xxhash64(*[F.col(c) for c in LINE_COLUMNS],
+                             *[F.col(c).isNull() for c in LINE_COLUMNS])
+    repeated = (sales.select(fingerprint.alias("fp")).groupBy("fp").count()
+                .where(F.col("count") >= 2).select("fp"))
+    bound = src.config.broadcast_max_rows
+    if repeated.limit(bound + 1).count() <= bound:
+        repeated = F.broadcast(repeated)
+    candidates = sales.withColumn("fp", fingerprint).join(repeated, "fp", "left_semi")
+    return (candidates.groupBy(*LINE_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.min("load_ts").alias("first_load"),
                  F.max("load_ts").alias("last_load"))
