@@ -13,6 +13,8 @@ customer's map of sparse cells: no cartesian join is planned and no zero cell is
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,14 @@ from salescope.config import DEFAULT_CONFIG, ReportConfig
 from salescope.operators.timeframes import MONEY, to_money
 from salescope.sources.tables import Sources
 
+TREND_CELL = T.StructType([
+    T.StructField("tf", T.StringType()),
+    T.StructField("cat", T.StringType()),
+    T.StructField("dt", T.IntegerType()),
+    T.StructField("cy", MONEY),
+    T.StructField("py", MONEY),
+])
+
 # Upper bounds of the grid axes; the calendar and the category list stay far below them.
 MAX_DAYS = 31
 MAX_MONTHS = 12
@@ -166,11 +176,9 @@ def dense_trend(spine: list[tuple], cells: Column) -> Column:
     a literal array of zero elements; each element is replaced by the customer's cell at the
     same position when there is one (one lookup per element, no per-element construction).
     """
-    zero = F.lit(0).cast(MONEY)
-    grid = F.array(*[F.struct(F.lit(tf).alias("tf"), F.lit(cat).alias("cat"),
-                              F.lit(dt).cast(T.IntegerType()).alias("dt"),
-                              zero.alias("cy"), zero.alias("py"))
-                     for tf, cat, dt in spine])
+    zeros = [{"tf": tf, "cat": cat, "dt": dt, "cy": 0, "py": 0} for tf, cat, dt in spine]
+    # One JSON literal, folded to a constant array by the optimizer.
+    grid = F.from_json(F.lit(json.dumps(zeros)), T.ArrayType(TREND_CELL))
     return F.transform(grid, lambda k, i: F.coalesce(F.element_at(cells, i), k))
 
 
