@@ -15,24 +15,7 @@ from salescope.config import ReportConfig
 from salescope.operators import kpis, rankings, trends
 from salescope.plans import report
 from salescope.sources.tables import SCHEMAS, Sources
-
-CY_ASOF, PY_ASOF = dt.date(2000, 9, 20), dt.date(1999, 9, 22)
-
-
-def _calendar():
-    rows = []
-    day = dt.date(1999, 1, 1)
-    while day <= dt.date(2000, 12, 31):
-        key = day.strftime("%Y%m%d")
-        ytd = 1 if day.year == 2000 else -1
-        mtd = ytd if day.month == 9 else 0
-        daily = 1 if day == CY_ASOF else (-1 if day == PY_ASOF else 0)
-        py = day - dt.timedelta(days=364)
-        rows.append((key, int(key), day, str(day.year), f"{day.year}{day.month:02d}", ytd, mtd,
-                     daily, int(py.strftime("%Y%m%d")), day.isoweekday() % 7 + 1))
-        day += dt.timedelta(days=1)
-    return rows
-
+from tests.builders import calendar_rows
 
 # date, order, order type, category, item, qty, sales
 LINES = [
@@ -62,7 +45,7 @@ def src(spark):
         "dim_customer": spark.createDataFrame(
             [(7, "AB123", "AB123001", "L7", " Acme & Co ", ts, None, None)], SCHEMAS["dim_customer"]),
         "customer_list": spark.createDataFrame([("L7",)], SCHEMAS["customer_list"]),
-        "dim_fiscaldates": spark.createDataFrame(_calendar(), SCHEMAS["dim_fiscaldates"]),
+        "dim_fiscaldates": spark.createDataFrame(calendar_rows(), SCHEMAS["dim_fiscaldates"]),
         "dim_codes": spark.createDataFrame(
             [(k, "carrier", code, code) for code, k in CARRIERS.items()], SCHEMAS["dim_codes"]),
         "dim_location": spark.createDataFrame([], SCHEMAS["dim_location"]),
