@@ -143,15 +143,10 @@ def _nest(tagged: DataFrame, key: str, names: list[str], config_all: str) -> Dat
 
 def _tagged_union(frames: dict[str, DataFrame], key: str, config_all: str) -> DataFrame:
     """One row per section row: the key plus one struct column per section (others NULL)."""
-    shaped = {n: df.select(F.col("cust").alias(key), _sortable(n, config_all)[0].alias(f"__{n}"))
-              for n, df in frames.items()}
-    types = {n: df.schema[f"__{n}"].dataType for n, df in shaped.items()}
     union = None
-    for n, df in shaped.items():
-        cols = [F.col(key)] + [F.col(f"__{m}") if m == n else F.lit(None).cast(types[m]).alias(f"__{m}")
-                               for m in shaped]
-        part = df.select(*cols)
-        union = part if union is None else union.unionByName(part)
+    for n, df in frames.items():
+        part = df.select(F.col("cust").alias(key), _sortable(n, config_all)[0].alias(f"__{n}"))
+        union = part if union is None else union.unionByName(part, allowMissingColumns=True)
     return union
 
 
