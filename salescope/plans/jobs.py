@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators import customers as cust_ops
 from salescope.operators import (fiscal, insights, kpis, options, quality, quotes, rankings,
                                  sales, trends)
-from salescope.plans import report, tables
+from salescope.plans import publish, report, tables
 from salescope.plans.runtime import work_dir
 from salescope.sources import landing
 from salescope.sources.tables import Sources, read_sources, table_path
@@ -238,6 +238,11 @@ def approx_heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
     return insights.approx_heavy_hitter_items(read_sources(spark, root))
 
 
+def report_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The report rows with every section rendered as JSON text, as a website reads them."""
+    return publish.report_documents(report.customer_sales_report(read_sources(spark, root)))
+
+
 def dataset_id(root: str) -> str:
     """A stable folder name for outputs derived from the inputs at ``root``."""
     clean = root.rstrip("/")
