@@ -130,6 +130,7 @@ def trend_cells(src: Sources, base: DataFrame, periods: DataFrame,
     month_cats = sorted({c for tf, c, _ in spine if tf == "fy"})
     zero = F.lit(0).cast(MONEY)
 
+    # At most one month of days and one year of months: bounded by the calendar.
     days = F.broadcast(trend_days(src, periods, config).select("date_id", "date_id_py"))
     daily = _sales_by(base.where(F.col("fm").isNotNull()), ["date_id"], config)
     daily = daily.where(F.col("cat").isin(*day_cats))
