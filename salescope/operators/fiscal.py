@@ -21,10 +21,20 @@ class CalendarError(ValueError):
 class Cutoffs:
     cy_asof: int
     py_asof: int
+    # Smallest and largest date key the two periods can hold (a superset range, used to
+    # skip fact row groups before the exact period join).
+    first_key: str | None = None
+    last_key: str | None = None
 
+    @property
+    def key_range(self) -> tuple[str, str] | None:
+        if self.first_key is None or self.last_key is None:
+            return None
+        return self.first_key, self.last_key
 
-def calendar_validation(dates: DataFrame) -> DataFrame:
-    """One row: how many days carry each as-of flag, the as-of ids, and whether both are unique."""
+
+def _calendar_summary(dates: DataFrame) -> DataFrame:
+    """One aggregated row: as-of day counts and ids, and the date keys bounding the years."""
     cy = F.col("daily_flag") == 1
     py = F.col("daily_flag") == -1
     counted = dates.agg(
@@ -32,6 +42,8 @@ def calendar_validation(dates: DataFrame) -> DataFrame:
         F.count(F.when(py, 1)).alias("py_days"),
         F.max(F.when(cy, F.col("date_id"))).alias("cy_max"),
         F.max(F.when(py, F.col("date_id"))).alias("py_max"),
+        F.min(F.when(F.col("ytd_flag").isin(1, -1), F.col("date_key"))).alias("first_key"),
+        F.max(F.when(cy | py, F.col("date_key"))).alias("last_key"),
     )
     return counted.select(
         "cy_days",
@@ -39,23 +51,31 @@ def calendar_validation(dates: DataFrame) -> DataFrame:
         F.when(F.col("cy_days") == 1, F.col("cy_max")).alias("cy_asof"),
         F.when(F.col("py_days") == 1, F.col("py_max")).alias("py_asof"),
         ((F.col("cy_days") == 1) & (F.col("py_days") == 1)).alias("valid"),
+        "first_key",
+        "last_key",
     )
 
 
+def calendar_validation(dates: DataFrame) -> DataFrame:
+    """One row: how many days carry each as-of flag, the as-of ids, and whether both are unique."""
+    return _calendar_summary(dates).select("cy_days", "py_days", "cy_asof", "py_asof", "valid")
+
+
 def require_cutoffs(dates: DataFrame) -> Cutoffs:
     """The two as-of day ids, or ``CalendarError`` when the calendar is ambiguous.
 
     Reads back a single aggregated row, so the cutoffs become literals in every later plan
     (and are pushed into the calendar scan as plain range filters).
     """
-    row = calendar_validation(dates).first()
+    row = _calendar_summary(dates).first()
     if row is None or not row["valid"]:
         cy_days = row["cy_days"] if row else 0
         py_days = row["py_days"] if row else 0
         raise CalendarError(
             f"calendar must flag exactly one current and one prior as-of day; "
             f"found {cy_days} current and {py_days} prior")
-    return Cutoffs(cy_asof=int(row["cy_asof"]), py_asof=int(row["py_asof"]))
+    return Cutoffs(cy_asof=int(row["cy_asof"]), py_asof=int(row["py_asof"]),
+                   first_key=row["first_key"], last_key=row["last_key"])
 
 
 def fiscal_periods(dates: DataFrame, cutoffs: Cutoffs | None = None) -> DataFrame:

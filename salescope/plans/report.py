@@ -71,7 +71,8 @@ def prepare(src: Sources, materialize_base: str = "checkpoint",
     cutoffs = require_cutoffs(src.table("dim_fiscaldates"))
     periods = src.small("periods", lambda: fiscal_periods(src.table("dim_fiscaldates"), cutoffs),
                         ("dim_fiscaldates",))
-    base = materialize(sales_base(src, periods, period_key_range(periods), sales), materialize_base)
+    base = materialize(sales_base(src, periods, cutoffs.key_range or period_key_range(periods), sales),
+                       materialize_base)
     customers = cust_ops.active_customers(src, base)
     return ReportInputs(src=src, cutoffs=cutoffs, periods=periods, base=base, customers=customers)
 
