@@ -19,24 +19,25 @@ def canonical_customers(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.groupBy("ship_to_id").agg(picked).select("ship_to_id", "row.*")
 
 
+def ship_tos(src: Sources) -> DataFrame:
+    """``canonical_customers`` of the customer table, built once per run so every reader
+    shares one aggregation (Spark reuses its shuffle within a plan)."""
+    return src.memo("customers:canonical", lambda: canonical_customers(src.table("dim_customer")))
+
+
 def active_customers(src: Sources, base: DataFrame) -> DataFrame:
     """Ship-tos with at least one base line in either year: the report's rows.
 
     Returns ship_to_id, customer_id, legacy_customer (from the ship-to's lowest customer_key).
     """
     sold = base.select("ship_to_id").distinct()
-    return (canonical_customers(src.table("dim_customer")
-                                .select("ship_to_id", "customer_key", "customer_id",
-                                        "legacy_customer"))
-            .join(sold, "ship_to_id", "left_semi")
+    return (ship_tos(src).join(sold, "ship_to_id", "left_semi")
             .select("ship_to_id", "customer_id", "legacy_customer"))
 
 
 def customer_profile(src: Sources) -> DataFrame:
     """Account, name, creation time and freight terms of every ship-to."""
-    cust = canonical_customers(src.table("dim_customer").select(
-        "ship_to_id", "customer_key", "customer_id", "ship_to_name", "date_created",
-        "freightcode_key"))
+    cust = ship_tos(src)
     freight = src.freight_codes().select("freightcode_key", "freight_cd", "freight_desc")
     return (cust.join(freight, "freightcode_key", "left")
             .select("ship_to_id", "customer_id", "ship_to_name", "date_created",
