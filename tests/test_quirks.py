@@ -151,3 +151,19 @@ def test_result_does_not_depend_on_partitioning(spark):
     ra = report.customer_sales_report(a, "none").collect()
     rb = report.customer_sales_report(b, "none").collect()
     assert [r.asDict(recursive=True) for r in ra] == [r.asDict(recursive=True) for r in rb]
+
+
+def test_calendar_check_on_an_ambiguous_calendar(spark):
+    import pytest
+
+    from salescope.operators import fiscal
+    from salescope.sources.tables import SCHEMAS
+    from tests.builders import calendar_rows
+
+    # A second day flagged as the current as-of day (made up for this test).
+    rows = [r[:7] + ((1,) if r[0] == "20000919" else (r[7],)) + r[8:] for r in calendar_rows()]
+    dates = spark.createDataFrame(rows, SCHEMAS["dim_fiscaldates"])
+    check = fiscal.calendar_validation(dates).collect()
+    assert [tuple(r) for r in check] == [(2, 1, None, 19990922, False)]
+    with pytest.raises(fiscal.CalendarError):
+        fiscal.require_cutoffs(dates)
