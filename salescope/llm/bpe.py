@@ -180,6 +180,19 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
 
 
+def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Per document its token ids as an array: doc_id, n_tokens and ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = codec(tokenizer)
+        for batch in tables.slices(batches):
+            ids = [np.frombuffer(bpe.encode(text), "<i4") for text in tables.strings(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
+                ["doc_id", "n_tokens", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")
+
+
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Length and digests of every document's token ids and of the text decoded from them."""
     return token_digests(encode_and_decode(tables.read(spark, root, "documents"), tokenizer_json()))

@@ -132,6 +132,8 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray | None = None) -> DataFrame
 
 def redact(text: str, spans: list[Span]) -> str:
     """The text with each run of overlapping secrets replaced."""
+    if not spans:
+        return text
     out, at = [], 0
     for start, _, end in spans:
         if start >= at:
@@ -141,12 +143,19 @@ def redact(text: str, spans: list[Span]) -> str:
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """The same rows and columns, with the secrets in ``text`` replaced. Null texts stay null."""
+    """The same rows and columns, with the secrets in ``text`` replaced and ``n_chars``, if there
+    is such a column, counted anew where they were. Null texts stay null."""
     ratios, at = train(docs), docs.columns.index("text")
+    length = docs.columns.index("n_chars") if "n_chars" in docs.columns else None
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tables.slices(batches):
-            texts = [text and redact(text, spans_of(text, ratios)) for text in batch.column(at).to_pylist()]
+            before = batch.column(at).to_pylist()
+            texts = [text and redact(text, spans_of(text, ratios)) for text in before]
+            if length is not None:
+                counts = [count if new is old else len(new)
+                          for count, old, new in zip(batch.column(length).to_pylist(), before, texts)]
+                batch = batch.set_column(length, "n_chars", pa.array(counts, batch.column(length).type))
             yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 
     return docs.mapInArrow(clean, docs.schema)
