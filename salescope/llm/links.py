@@ -2,8 +2,8 @@
 
 Items that share a bucket may be similar. Large buckets mostly hold copies of one text, so
 each bucket first compares its members with one of them only, the one that shares most with
-others. Members that are then in the same component need no comparison. What is left are
-buckets that join several components; their members are compared in blocks by sketches, which
+others, and then with a few more. Members that are then in the same component need no comparison.
+What is left are buckets that join several components; their members are compared in blocks by sketches, which
 rule out nearly all pairs, and exactly where a sketch can't. No pair is skipped unless its
 items are linked already, so components are those of all links.
 """
@@ -22,6 +22,8 @@ from salescope.llm.shingles import most_differences
 
 #: Members of a bucket that one task compares with as many others at once.
 BLOCK = 512
+#: How often each bucket compares its members with one of them before it compares them all.
+TURNS = 4
 
 
 def are_similar(a: str | Column, b: str | Column) -> Column:
@@ -110,13 +112,12 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from flushed(kept[0], True)
 
 
-def _between_components(buckets: DataFrame, items: DataFrame, found: DataFrame) -> DataFrame:
+def _between_components(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Candidate pairs of members of one bucket in different components."""
-    rows = buckets.join(found, "item", "left").select("bucket", "item", F.coalesce("component", "item").alias("component"))
+    rows = rows.select("bucket", "item", "component")
     # Buckets with the same members need one comparison: the first of them stands for all.
     hashed = F.sum(F.xxhash64("item").cast("decimal(38,0)"))
-    mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       hashed.alias("members"), F.count("*").alias("n")).where("low != high")
+    mixed = rows.groupBy("bucket").agg(hashed.alias("members"), F.count("*").alias("n"))
     mixed = mixed.groupBy("members", "n").agg(F.min("bucket").alias("bucket"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     rows = rows.join(mixed.select("bucket", blocks.alias("blocks")), "bucket")
@@ -138,17 +139,30 @@ def linked(buckets: DataFrame, items: DataFrame, sets_of) -> DataFrame:
     sketch of its shingle set. sets_of: gives (item, shingles) for a table of items. Returns
     item and component; items without a link are absent."""
     weights = buckets.groupBy("item").agg(F.sum("members").alias("weight"))
-    centre = F.max(F.struct("weight", "item"))["item"]
-    centres = buckets.join(weights, "item").groupBy("bucket").agg(centre.alias("centre"))
-    pairs = buckets.join(centres, "bucket").where("item != centre").select(
-        F.least("item", "centre").alias("a"), F.greatest("item", "centre").alias("b")).distinct()
-    near = tables.stored(_with_sketches(pairs, items).mapInArrow(_may_be_similar, "a long, b long"), "pairs")
-    links = tables.stored(verified(near, sets_of(_members(near))), "verified")
-    found = components(links)
-    rest = tables.stored(_between_components(buckets, items, found), "pairs")
+    rows = tables.stored(buckets.join(weights, "item").withColumn("component", F.col("item")), "buckets")
+    links = found = None
+    for turn in range(TURNS):
+        rank = F.struct("weight", "item", "component") if not turn else F.struct(
+            F.xxhash64("item", "bucket", F.lit(turn)), "item", "component")
+        centres = rows.groupBy("bucket").agg(F.max(rank).alias("centre")).select(
+            "bucket", F.col("centre.item").alias("centre"), F.col("centre.component").alias("centre_component"))
+        pairs = rows.join(centres, "bucket").where("component != centre_component").select(
+            F.least("item", "centre").alias("a"), F.greatest("item", "centre").alias("b")).distinct()
+        near = tables.stored(_with_sketches(pairs, items).mapInArrow(_may_be_similar, "a long, b long"), "pairs")
+        more = verified(near, sets_of(_members(near)))
+        links = tables.stored(links.unionByName(more) if turn else more, "verified")
+        found = components(links)
+        rows = _in_components(rows.drop("component"), found)
+        mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        rows = tables.stored(rows.join(mixed.where("low != high").select("bucket"), "bucket"), "buckets")
+    rest = tables.stored(_between_components(rows, items), "pairs")
     more = tables.stored(verified(rest, sets_of(_members(rest))), "verified")
     return found if more.isEmpty() else components(links.unionByName(more))
 
 
+def _in_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.join(found, "item", "left").withColumn("component", F.coalesce("component", "item"))
+
+
 def _members(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
