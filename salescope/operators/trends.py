@@ -31,19 +31,6 @@ TREND_CELL = T.StructType([
     T.StructField("py", MONEY),
 ])
 
-# Upper bounds of the grid axes; the calendar and the category list stay far below them.
-MAX_DAYS = 31
-MAX_MONTHS = 12
-MAX_CATEGORIES = 10_000
-
-
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to inline it")
-    return rows
-
-
 def category_axis(src: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every distinct non-null category code, plus the ``all`` subtotal."""
     cats = src.table("dim_productgroup").where(F.col("cat").isNotNull()).select("cat")
@@ -52,7 +39,7 @@ def category_axis(src: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFr
 
 def _axis_values(src: Sources, config: ReportConfig) -> list[str]:
     def compute() -> list[str]:
-        rows = collect_bounded(category_axis(src, config), MAX_CATEGORIES, "category axis")
+        rows = category_axis(src, config).collect()
         return sorted(r["cat"] for r in rows)
     return src.memo("trend:axis", compute)
 
@@ -104,13 +91,12 @@ def _sales_by(base: DataFrame, keys: list[str], config: ReportConfig) -> DataFra
 
 def trend_spine(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> list[tuple]:
     """Every grid cell as (tf, cat, dt), in report order: daily cells under ``fm`` (hidden
-    category excluded) and monthly cells under ``fy``. Read back once, bounded."""
+    category excluded) and monthly cells under ``fy``. Read back once: a cell for each day of a
+    month and month of a year, by category."""
     def compute() -> list[tuple]:
         cats = _axis_values(src, config)
-        days = collect_bounded(trend_days(src, periods, config).select("date_id"), MAX_DAYS,
-                               "trend days")
-        months = collect_bounded(trend_months(periods).select("date_id"), MAX_MONTHS,
-                                 "trend months")
+        days = trend_days(src, periods, config).select("date_id").collect()
+        months = trend_months(periods).select("date_id").collect()
         cells = [("fm", c, d["date_id"]) for d in days for c in cats if c != config.hidden_category]
         cells += [("fy", c, m["date_id"]) for m in months for c in cats]
         return sorted(cells)

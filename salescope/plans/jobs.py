@@ -250,6 +250,13 @@ def dataset_id(root: str) -> str:
     return f"{clean.rsplit('/', 1)[-1]}-{digest}"
 
 
+def inputs_id(spark: SparkSession, root: str) -> str:
+    """Identifies the input files at ``root`` by path, size and time of change."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(root).selectExpr("concat_ws(' ', path, length, unix_micros(modificationTime)) AS file"))
+    return hashlib.sha1("\n".join(sorted(row.file for row in files.collect())).encode()).hexdigest()
+
+
 def customer_sales_report(spark: SparkSession, root: str) -> DataFrame:
     """Build the report, publish it as a new table version, and return the published table.
 
@@ -263,20 +270,46 @@ def customer_sales_report(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_current(spark, target)
 
 
+#: What the second origin calls the report's columns.
+EXTERNAL_NAMES = {"account": "customer_id", "customer_num": "legacy_customer"}
+
+
+def consolidated_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish this origin's report followed by the second origin's rows (``external_report``),
+    aligned by column name, and return the published table. A bad calendar raises before
+    anything is written; publishing replaces the previous version in one step."""
+    rows = publish.consolidate_reports(
+        report.customer_sales_report(read_sources(spark, root)),
+        spark.read.parquet(table_path(root, "external_report")), renames=EXTERNAL_NAMES)
+    target = work_dir(spark, "consolidated_report", dataset_id(root))
+    tables.publish(rows, target, {"inputs": inputs_id(spark, root)})
+    return tables.read_current(spark, target)
+
+
+def ship_to_lookup(spark: SparkSession, root: str, ship_to_id: str = "01000") -> DataFrame:
+    """One ship-to's rows of the published consolidated report. A table that is missing, or was
+    built from other input files, is published anew first."""
+    target = work_dir(spark, "consolidated_report", dataset_id(root))
+    current = tables.current_commit(spark, target)
+    if current is None or current.meta.get("inputs") != inputs_id(spark, root):
+        consolidated_report(spark, root)
+    return publish.lookup_ship_to(tables.read_current(spark, target), ship_to_id)
+
+
 # -- landing files ----------------------------------------------------------------------------
 
 
 def ingest_sales_files(spark: SparkSession, root: str) -> DataFrame:
-    """Load the invoice-line file of ``root`` into a clean sales table and a quarantine (under
+    """Load the invoice-line files of ``root`` that are new into a clean sales table and a quarantine (under
     the work folder); returns the quarantined lines with their reason."""
     src = read_sources(spark, root)
     out = work_dir(spark, "ingest_sales", dataset_id(root))
-    return landing.ingest_files(src, [table_path(root, "fact_sales")], "fact_sales", out).quarantine
+    return landing.ingest_files(src, sorted(src.table("fact_sales").inputFiles()), "fact_sales", out).quarantine
 
 
 def ingest_order_files(spark: SparkSession, root: str) -> DataFrame:
-    """Load the order-line file of ``root`` into a clean orders table and a quarantine;
+    """Load the order-line files of ``root`` that are new into a clean orders table and a quarantine;
     returns the quarantined lines with their reason."""
     src = read_sources(spark, root)
     out = work_dir(spark, "ingest_orders", dataset_id(root))
-    return landing.ingest_files(src, [table_path(root, "fact_orders")], "fact_orders", out).quarantine
+    return landing.ingest_files(src, sorted(src.table("fact_orders").inputFiles()), "fact_orders", out).quarantine

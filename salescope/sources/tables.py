@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,12 +113,6 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
-# Dimension tables: joined to the facts, broadcast only after a row-count check.
-DIMENSIONS = (
-    "dim_fiscaldates", "dim_codes", "dim_location", "dim_productgroup",
-    "dim_item", "dim_supplier", "dim_invloc", "dim_customer", "customer_list",
-)
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -162,17 +157,13 @@ class Sources:
         frames[name] = df
         return Sources(spark=self.spark, root=self.root, config=self.config, frames=frames)
 
-    def table_rows(self, name: str) -> int:
-        """Row count of an input dimension. All dimensions are counted together in one job
-        (Parquet answers a bare count from its footers), once per ``Sources``."""
-        if name not in self._rows:
-            names = [n for n in DIMENSIONS if n in self.frames or self.root is not None]
-            counts = None
-            for n in names:
-                part = self.table(n).agg(F.lit(n).alias("t"), F.count(F.lit(1)).alias("n"))
-                counts = part if counts is None else counts.unionByName(part)
-            self._rows.update({r["t"]: int(r["n"]) for r in counts.collect()})
-        return self._rows[name]
+    def table_rows(self, names: tuple[str, ...]) -> list[int]:
+        """Row counts of input tables, those not known yet counted in one job (Parquet answers
+        a bare count from its footers), once per ``Sources``."""
+        if new := [name for name in names if name not in self._rows]:
+            parts = [self.table(n).agg(F.lit(n).alias("t"), F.count(F.lit(1)).alias("n")) for n in new]
+            self._rows.update({r["t"]: int(r["n"]) for r in reduce(DataFrame.unionByName, parts).collect()})
+        return [self._rows[name] for name in names]
 
     def small(self, key: str, build: Callable[[], DataFrame], bound_by: tuple[str, ...]) -> DataFrame:
         """A frame derived from dimensions, broadcast-hinted only when it is provably small.
@@ -183,7 +174,7 @@ class Sources:
         """
         if key not in self._small:
             df = build()
-            if all(self.table_rows(t) <= self.config.broadcast_max_rows for t in bound_by):
+            if max(self.table_rows(bound_by)) <= self.config.broadcast_max_rows:
                 df = F.broadcast(df)
             self._small[key] = df
         return self._small[key]

@@ -10,8 +10,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 # Shared building blocks of the SQL files; they are not jobs of their own.
-HELPERS = {"periods", "base", "tf_base", "categories", "item_totals", "return_totals",
-           "vendor_totals", "group_totals"}
+HELPERS = {"periods", "categories"}
 JOBS = [n for n in available() if n not in HELPERS and hasattr(jobs, n)]
 
 
