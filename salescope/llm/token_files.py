@@ -32,7 +32,7 @@ PACK_BYTES = 4 * 2**20
 TRAINING_DOCUMENTS = 500
 DICTIONARY_BYTES = 64 * 2**10
 
-_PACKS = ("shard int, pack int, dictionary string, doc_ids array<bigint>, n_tokens array<bigint>, "
+_PACKS = ("shard int, pack int, tokens_before long, dictionary string, doc_ids array<bigint>, n_tokens array<bigint>, "
           "ends array<bigint>, frames binary, id_bytes int")
 
 
@@ -84,19 +84,21 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        compress = zstandard.ZstdCompressor(
-            level=1, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None).compress
-        shard, number = TaskContext.get().partitionId(), 0
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        if shared:
+            shared.precompute_compress(level=1)  # else each document would load it anew
+        compress = zstandard.ZstdCompressor(level=1, dict_data=shared).compress
+        shard, number, before = TaskContext.get().partitionId(), 0, 0
         doc_ids, counts, frames, size = [], [], [], 0
 
         def full() -> pa.RecordBatch:
             ends = np.cumsum([len(frame) for frame in frames])
             return pa.RecordBatch.from_pylist([{
-                "shard": shard, "pack": number, "dictionary": name, "doc_ids": doc_ids, "n_tokens": counts,
+                "shard": shard, "pack": number, "tokens_before": before, "dictionary": name, "doc_ids": doc_ids, "n_tokens": counts,
                 "ends": ends.tolist(), "frames": b"".join(frames), "id_bytes": int(encode.id_type[-1])}], schema)
 
         schema = pa.schema([
-            ("shard", pa.int32()), ("pack", pa.int32()), ("dictionary", pa.string()), ("doc_ids", pa.list_(pa.int64())),
+            ("shard", pa.int32()), ("pack", pa.int32()), ("tokens_before", pa.int64()), ("dictionary", pa.string()), ("doc_ids", pa.list_(pa.int64())),
             ("n_tokens", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("frames", pa.binary()),
             ("id_bytes", pa.int32())])
         for batch in tables.slices(batches):
@@ -108,7 +110,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
                 size += len(frames[-1])
                 if size >= PACK_BYTES:
                     yield full()
-                    number += 1
+                    number, before = number + 1, before + sum(counts)
                     doc_ids, counts, frames, size = [], [], [], 0
         if frames:
             yield full()
@@ -124,14 +126,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     dictionary = bytes(stored.content)
     packs = spark.read.schema(_PACKS).parquet(f"{path}/packs")
     tokens = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
-    totals = packs.select("shard", "pack", tokens.alias("tokens"))
-    # One row for each shard of the files, whatever the corpus holds.
-    shards = totals.groupBy("shard").agg(F.sum("tokens").alias("tokens"))
+    # One row for each shard, of which there are as many as tasks that wrote the files.
+    shards = packs.groupBy("shard").agg(F.sum(tokens).alias("tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("shard_start"))
-    before = Window.partitionBy("shard").orderBy("pack").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("shard", "pack", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("pack_start"))
-    starts = starts.join(shards, "shard").select("shard", "pack", (F.col("shard_start") + F.col("pack_start")).alias("start"))
+    packs = packs.join(F.broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("tokens_before"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(
@@ -153,7 +152,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                          pa.array(counts[part], pa.int64()), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
-    return packs.join(starts, ["shard", "pack"]).mapInArrow(
+    return packs.mapInArrow(
         unpack, "doc_id long, start long, n_tokens long, ids binary")
 
 
