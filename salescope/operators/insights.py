@@ -86,3 +86,24 @@ def approx_heavy_hitter_items(src: Sources) -> DataFrame:
     total = sales.count()
     counts = sales.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines_est"))
     return counts.where(F.col("lines_est") >= F.lit(HEAVY_HITTER_SHARE * total))
+
+
+def quote_conversion(src: Sources) -> DataFrame:
+    """Per ship-to: its quotes, how many of them were invoiced, and what is still open.
+
+    A quote is an order number on quote lines that belong to no project, over all history; it is
+    invoiced once any invoice line carries its number. Repeated lines count once.
+    Returns ship_to_id, quotes, invoiced, open_qty, last_open_dt.
+    """
+    lines = (src.table("fact_orders")
+             .where((F.col("quote_flag") == "Y") & (F.col("project_quote_flag") == "0")).distinct()
+             .join(_days(src, "order_date_key"), "order_date_key", "left")
+             .join(src.table("dim_customer").select("customer_key", "ship_to_id"), "customer_key"))
+    quotes = lines.groupBy("order_no", "ship_to_id").agg(F.sum("qty_ordered").alias("qty"), F.max("dt").alias("dt"))
+    invoiced = src.table("fact_sales").select("order_no").distinct().withColumn("is_invoiced", F.lit(True))
+    is_open = F.col("is_invoiced").isNull()
+    return (quotes.join(invoiced, "order_no", "left").groupBy("ship_to_id").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.count("is_invoiced").alias("invoiced"),
+        F.coalesce(F.sum(F.when(is_open, F.col("qty"))), F.lit(0)).cast("decimal(28,2)").alias("open_qty"),
+        F.max(F.when(is_open, F.col("dt"))).alias("last_open_dt")))

@@ -1,15 +1,14 @@
-"""The report's base table: invoice lines of the two periods, for allow-listed customers.
+"""The report's base: invoice lines of the two periods, for allow-listed customers.
 
-Every report section reads this one table, so it is built once and materialised by the
-report plan. The invoice fact is the largest input; it is reduced as early as possible:
+Every report section sums these lines its own way, so the report plan stores them once,
+unsummed: summing them first would shuffle nearly every line and hardly reduce them. The invoice fact is the largest input; it is reduced as early as possible:
 
 * a string range on ``invoice_date_key`` (the two periods' first and last key) is pushed
   into the Parquet scan, so row groups outside the periods are skipped;
 * the exact period filter is a broadcast join with the tagged calendar (a few hundred rows);
-* the small product, carrier and supplier dimensions are broadcast after a size check;
-* customers are joined after the allow-list semi-join, broadcast only when few enough;
-* the result is summed by its 13 descriptive columns, with partial aggregation before the
-  shuffle, so a ship-to that holds a large share of the lines is spread over many keys.
+* customers on the allow-list are joined next, so other customers' lines go no further;
+* customers and the small product, carrier and supplier dimensions are broadcast only after
+  a size check.
 """
 
 from __future__ import annotations
@@ -67,13 +66,20 @@ def base_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] | No
     customers = src.small("base:customers", lambda: allowed_customers(src).drop("legacy_customer"),
                           ("dim_customer",))
     return (lines
+            .join(customers, "customer_key", "inner")
             .join(groups, "product_group_key", "left")
             .join(carriers, "carrier_key", "left")
             .join(suppliers, "supplier_key", "left")
-            .join(customers, "customer_key", "inner")
             .withColumnRenamed("order_no", "order_nbr"))
 
 
+def report_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,
+                 sales: DataFrame | None = None) -> DataFrame:
+    """``base_lines`` with the columns of ``sales_base``, one row per invoice line."""
+    return base_lines(src, periods, key_range, sales).select(
+        *BASE_KEYS, F.col("qty_shipped").alias("qty"), F.col("extended_price").alias("sls"))
+
+
 def sales_base(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,
                sales: DataFrame | None = None) -> DataFrame:
     """Period invoice lines of allow-listed customers, summed by their descriptive columns.

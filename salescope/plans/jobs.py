@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators import customers as cust_ops
 from salescope.operators import (fiscal, insights, kpis, options, quality, quotes, rankings,
                                  sales, trends)
-from salescope.plans import publish, report, tables
+from salescope.plans import changes, publish, reconciliation, report, tables
 from salescope.plans.runtime import work_dir
 from salescope.sources import landing
 from salescope.sources.tables import Sources, read_sources, table_path
@@ -230,6 +230,10 @@ def item_price_stats(spark: SparkSession, root: str) -> DataFrame:
     return insights.item_price_stats(read_sources(spark, root))
 
 
+def quote_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return insights.quote_conversion(read_sources(spark, root))
+
+
 def approx_distinct_items_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return insights.approx_distinct_items_per_customer(read_sources(spark, root))
 
@@ -286,14 +290,41 @@ def consolidated_report(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_current(spark, target)
 
 
-def ship_to_lookup(spark: SparkSession, root: str, ship_to_id: str = "01000") -> DataFrame:
-    """One ship-to's rows of the published consolidated report. A table that is missing, or was
-    built from other input files, is published anew first."""
+def published_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """The published consolidated report. A table that is missing, or was built from other input
+    files, is published anew first."""
     target = work_dir(spark, "consolidated_report", dataset_id(root))
     current = tables.current_commit(spark, target)
     if current is None or current.meta.get("inputs") != inputs_id(spark, root):
         consolidated_report(spark, root)
-    return publish.lookup_ship_to(tables.read_current(spark, target), ship_to_id)
+    return tables.read_current(spark, target)
+
+
+def ship_to_lookup(spark: SparkSession, root: str, ship_to_id: str = "01000") -> DataFrame:
+    """One ship-to's rows of the published consolidated report."""
+    return publish.lookup_ship_to(published_consolidation(spark, root), ship_to_id)
+
+
+def cross_origin_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Both origins' spend added up per legacy customer."""
+    return publish.cross_origin_spend(published_consolidation(spark, root))
+
+
+def report_changes(spark: SparkSession, root: str, loaded_from: str = "2026-06-10 00:00:00") -> DataFrame:
+    """The ship-tos whose report row changed through the invoice lines loaded at or after a time,
+    and in which sections."""
+    return changes.changes_since(read_sources(spark, root), loaded_from)
+
+
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Publish how each ship-to's reported sales tie to its invoice lines and return that table.
+    Raises ``ReconciliationError``, after publishing, when a figure does not tie."""
+    src = read_sources(spark, root)
+    target = work_dir(spark, "report_reconciliation", dataset_id(root))
+    tables.publish(reconciliation.reconcile(src, report.customer_sales_report(src)), target)
+    rows = tables.read_current(spark, target)
+    reconciliation.require_ties(rows)
+    return rows
 
 
 # -- landing files ----------------------------------------------------------------------------

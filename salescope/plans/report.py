@@ -3,7 +3,7 @@
 Plan shape:
 
 1. Validate the calendar (stop before any output when the as-of days are ambiguous).
-2. Build the base table once and materialise it; every section reads it.
+2. Select the base lines once and store them as Parquet; every section reads its own columns.
 3. Build the flat sections (header, KPIs, ranked lists, trends, options).
 4. Nest: union all per-ship-to sections into one frame (one struct column per section) and
    group once by ship_to_id with a ``collect_list`` per section: one shuffle for eleven
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from salescope.operators import customers as cust_ops
 from salescope.operators import kpis, options, quotes, rankings, trends
 from salescope.operators.fiscal import Cutoffs, fiscal_periods, require_cutoffs
-from salescope.operators.sales import period_key_range, sales_base
+from salescope.operators.sales import period_key_range, report_lines
 from salescope.plans.runtime import materialize
 from salescope.sources.tables import Sources
 
@@ -65,13 +65,13 @@ class ReportInputs:
     customers: DataFrame
 
 
-def prepare(src: Sources, materialize_base: str = "checkpoint",
+def prepare(src: Sources, materialize_base: str = "parquet",
             sales: DataFrame | None = None) -> ReportInputs:
     """Validate the calendar, then build (and materialise) the base table and the row set."""
     cutoffs = require_cutoffs(src.table("dim_fiscaldates"))
     periods = src.small("periods", lambda: fiscal_periods(src.table("dim_fiscaldates"), cutoffs),
                         ("dim_fiscaldates",))
-    base = materialize(sales_base(src, periods, cutoffs.key_range or period_key_range(periods), sales),
+    base = materialize(report_lines(src, periods, cutoffs.key_range or period_key_range(periods), sales),
                        materialize_base)
     customers = cust_ops.active_customers(src, base)
     return ReportInputs(src=src, cutoffs=cutoffs, periods=periods, base=base, customers=customers)
@@ -172,7 +172,7 @@ def nest_report(inp: ReportInputs, flat: dict[str, DataFrame], arrays_of: dict[s
                        "legacy_customer", *[arrays[n] for n in SECTION_FIELDS])
 
 
-def customer_sales_report(src: Sources, materialize_base: str = "checkpoint") -> DataFrame:
+def customer_sales_report(src: Sources, materialize_base: str = "parquet") -> DataFrame:
     """Build the report (lazy; nothing is written). Raises CalendarError on a bad calendar."""
     inp = prepare(src, materialize_base)
     return nest_report(inp, flat_sections(inp), array_sections(inp), account_sections(inp))

@@ -1,13 +1,15 @@
 """Where jobs keep intermediate and output data, and how they cut lineage.
 
 Both come from the session: the cluster names a shared folder in ``spark.checkpoint.dir``.
-Checkpoints go there (never to a machine-local folder, which would not survive the loss of
+Intermediate tables go there (never to a machine-local folder, which would not survive the loss of
 an executor). Job outputs go under ``spark.salescope.workDir`` when set, else under a
 ``salescope`` folder inside the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.salescope.workDir"
@@ -24,26 +26,22 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by the cluster")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def work_dir(spark: SparkSession, *parts: str) -> str:
     base = spark.conf.get(WORK_DIR_CONF, None) or f"{shared_dir(spark)}/salescope"
     return "/".join([base.rstrip("/"), *parts])
 
 
-def materialize(df: DataFrame, how: str = "checkpoint") -> DataFrame:
+def materialize(df: DataFrame, how: str = "parquet") -> DataFrame:
     """Compute ``df`` once for several readers.
 
-    ``checkpoint`` writes it to the shared checkpoint folder and cuts the lineage (survives
-    executor loss, keeps later plans small); ``persist`` caches it in executor memory and
+    ``parquet`` writes it to the shared work folder and reads it back: this cuts the lineage,
+    survives executor loss and lets each reader take only its columns; ``persist`` caches it in executor memory and
     disk; ``none`` leaves it lazy.
     """
-    if how == "checkpoint":
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+    if how == "parquet":
+        path = work_dir(df.sparkSession, "intermediate", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     if how == "persist":
         cached = df.persist()
         cached.count()
