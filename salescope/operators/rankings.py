@@ -213,6 +213,24 @@ def shape_list(src: Sources, ranked: DataFrame, name: str) -> DataFrame:
                     *_money_columns(), "r"))
 
 
+def labelled_lists(src: Sources, base: DataFrame) -> DataFrame:
+    """All five lists in one frame, ranked and labelled in one pass; ``list`` names each row's list.
+
+    Returns list, cust, tf, cat, r, rcatdesc, cy, py (product groups) and vendor, item, itemdesc,
+    slscy, slspy, slsvar, qtycy, qtypy (the other lists).
+    """
+    ranked = ranked_lists(base, list(list_specs(src.config).values()), src.config)
+    keyed = ranked.select(
+        "*", F.when(F.col("list") == "rcat", F.col("key")).alias("rcat"),
+        F.when(F.col("list") == "vendors", F.col("key")).alias("vendor_id"),
+        F.when(~F.col("list").isin("rcat", "vendors"), F.col("key")).alias("item_id"))
+    return (keyed.join(group_labels(src), "rcat", "left")
+            .join(vendor_labels(src).withColumnRenamed("vendor", "ranked_vendor"), "vendor_id", "left")
+            .join(item_labels(src), "item_id", "left")
+            .select("list", "cust", "tf", "cat", "r", "rcatdesc", F.col("sls").alias("cy"), F.col("py_sls").alias("py"),
+                    F.coalesce("ranked_vendor", "vendor").alias("vendor"), "item", "itemdesc", *_money_columns()))
+
+
 def ranked_sections(src: Sources, base: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Several lists from one shared pipeline, keyed by list name."""
     specs = list_specs(src.config)

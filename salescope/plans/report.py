@@ -89,12 +89,14 @@ def flat_sections(inp: ReportInputs) -> dict[str, DataFrame]:
         "spend": spend,
         "orders": kpis.order_kpi(base, periods, cfg),
         "cat": kpis.category_spend(base, src.categories()),
-        **rankings.ranked_sections(src, base),
         "tf": options.timeframe_options(customers),
         "category": options.category_options(spend, src.categories(), cfg),
     }
 
 
+LISTS = ["rcat", "vendors", "item_sls", "item_qty", "returns"]
+
+
 def array_sections(inp: ReportInputs) -> dict[str, DataFrame]:
     """Sections built directly as one ordered array per ship-to: ship_to_id, <section>."""
     return {"trend": trends.trend_arrays(inp.src, inp.base, inp.periods, inp.customers,
@@ -142,6 +144,12 @@ def _nest(tagged: DataFrame, key: str, names: list[str], config_all: str) -> Dat
     return tagged.groupBy(key).agg(*aggs)
 
 
+def _tagged_lists(lists: DataFrame, key: str, config_all: str) -> DataFrame:
+    """The ranked lists' rows, each with the struct column of its own list filled."""
+    return lists.select(F.col("cust").alias(key), *[
+        F.when(F.col("list") == n, _sortable(n, config_all)[0]).alias(f"__{n}") for n in LISTS])
+
+
 def _tagged_union(frames: dict[str, DataFrame], key: str, config_all: str) -> DataFrame:
     """One row per section row: the key plus one struct column per section (others NULL)."""
     union = None
@@ -153,10 +161,11 @@ def _tagged_union(frames: dict[str, DataFrame], key: str, config_all: str) -> Da
 
 def nest_report(inp: ReportInputs, flat: dict[str, DataFrame], arrays_of: dict[str, DataFrame],
                 by_account: dict[str, DataFrame]) -> DataFrame:
-    """Assemble the report rows from flat and pre-nested sections. Empty sections are ``[]``."""
+    """Assemble the report rows from the ranked lists, flat and pre-nested sections. Empty sections are ``[]``."""
     cfg = inp.src.config
-    per_ship_to = _nest(_tagged_union(flat, "ship_to_id", cfg.all_key), "ship_to_id", list(flat),
-                        cfg.all_key)
+    lists = _tagged_lists(rankings.labelled_lists(inp.src, inp.base), "ship_to_id", cfg.all_key)
+    tagged = _tagged_union(flat, "ship_to_id", cfg.all_key).unionByName(lists, allowMissingColumns=True)
+    per_ship_to = _nest(tagged, "ship_to_id", [*flat, *LISTS], cfg.all_key)
     per_account = _nest(_tagged_union(by_account, "account", cfg.all_key), "account",
                         list(by_account), cfg.all_key)
     rows = inp.customers.join(per_ship_to, "ship_to_id", "left")

@@ -1,6 +1,8 @@
 """Physical plans: no cartesian products or Python in the report, top-k ahead of the
 ranking shuffle, the period range pushed into the invoice scan."""
 
+import re
+
 import pytest
 
 from salescope.operators import rankings
@@ -25,6 +27,7 @@ def test_report_plan_has_no_cartesian_join_or_python(inputs, capsys):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert bad not in plan
+    assert len(re.findall(r"^\(\d+\) Window\b", plan, re.MULTILINE)) == 1
 
 
 def test_rankings_keep_top_k_before_the_shuffle(inputs, capsys):

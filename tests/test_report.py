@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.operators import trends
+from salescope.operators import rankings, trends
 from salescope.plans import jobs, report, tables
 from salescope.plans.runtime import work_dir
 from salescope.sources.tables import read_sources
@@ -65,7 +65,7 @@ def inputs(spark, sf001):
 
 @pytest.fixture(scope="module")
 def flat(inputs):
-    sections = report.flat_sections(inputs)
+    sections = report.flat_sections(inputs) | rankings.ranked_sections(inputs.src, inputs.base)
     sections["trend"] = trends.sales_trend(inputs.src, inputs.base, inputs.periods,
                                            inputs.customers, inputs.src.config)
     return sections
