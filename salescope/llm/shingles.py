@@ -23,9 +23,9 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """The hashes of all runs of ``WIDTH`` words in order; fewer words are one run together."""
-    width = min(WIDTH, len(hashes))
+def shingles(hashes: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """The hashes of all runs of ``width`` words in order; fewer words are one run together."""
+    width = min(width, len(hashes))
     if not width:
         return hashes
     count = len(hashes) - width + 1

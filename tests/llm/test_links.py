@@ -113,6 +113,23 @@ def test_repeated_passages(spark):
     assert paragraphs.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_runs_within_lines_that_differ(spark):
+    rng = random.Random(4)
+    line = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    run, short, broken, inner, same = line(51), line(49), line(60), line(60), "word " * 200
+    texts = {1: f"é {line(90)} {run} {line(70)}", 2: f"{line(30)}\n{line(200)}  {run.upper()} {line(5)}",
+             3: f"{line(60)} {short} {line(60)}", 4: f"{line(80)} {short} {line(90)}", 5: f"{line(9)} {broken} {line(99)}",
+             6: f"{line(90)} {broken.replace(' ', chr(10), 30)} {line(9)}", 7: f"{line(300)} {same}{line(9)}",
+             8: f"{line(9)} {same}{line(300)}", 9: f"{line(80)} {inner} {line(7)} {inner}"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {row.doc_id: row for row in paragraphs.repeated_passages(docs).collect()}
+    assert {doc_id: row.removed for doc_id, row in rows.items()} == {1: False, 2: True, 5: False, 6: True, 7: False, 8: True}
+    for doc_id, row in rows.items():
+        expected = {1: run, 2: run, 5: broken, 6: broken, 7: same, 8: same}[doc_id].split()
+        assert texts[doc_id][row.start:row.end].lower().split() == expected and row.n_words == len(expected)
+        assert row.cluster == rows[doc_id - (doc_id in (2, 6, 8))].cluster
+
+
 def exact_neighbours(vectors, query, count=10):
     near = sorted((float(np.sqrt(((np.array(other) - np.array(vectors[query])) ** 2).sum())), k)
                   for k, other in vectors.items() if k != query)
