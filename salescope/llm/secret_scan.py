@@ -4,7 +4,8 @@ Three patterns find what has a known format: a value assigned to a name such as
 or ``token``, an access key id, and a long run of hex digits. Other long strings are judged
 by two character Markov models, one of random strings and one of ordinary identifiers and
 words: a string counts as a secret when the models' log-likelihood ratio is at least
-``RATIO`` per character. The corpus labels the samples itself: values that the patterns
+``RATIO`` per character in any stretch of ``LENGTH`` or more, so that ordinary characters
+around a random token, as in a URL, don't hide it. The corpus labels the samples itself: values that the patterns
 find are random strings, all other long strings ordinary ones. Counts cover all documents
 and are bounded by the alphabet, not by the corpus.
 """
@@ -107,11 +108,17 @@ def _likelihood(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
     return np.log((counts + PRIOR_STEPS * prior) / (counts.sum(axis=1, keepdims=True) + PRIOR_STEPS))
 
 
+def _has_random_stretch(ratios: np.ndarray) -> bool:
+    """Whether the mean of ``LENGTH`` or more values in a row is at least ``RATIO``."""
+    sums = np.concatenate([[0], np.cumsum(ratios - RATIO)])
+    return bool((sums[LENGTH:] >= np.minimum.accumulate(sums)[:-LENGTH]).any())
+
+
 def spans_of(text: str, ratios: np.ndarray) -> list[Span]:
     """All secrets of a text in order."""
     known = known_spans(text)
     return sorted(known + [(a, 3, b) for a, b in long_strings(text, known)[0]
-                           if ratios[_steps(text[a:b])].mean() >= RATIO])
+                           if _has_random_stretch(ratios[_steps(text[a:b])])])
 
 
 def find_secrets(docs: DataFrame, ratios: np.ndarray | None = None) -> DataFrame:
