@@ -25,6 +25,28 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "proprietary": "All rights reserved.",
 }
+#: Passages that tell the texts and standard headers of common licenses, and SPDX lines. Sisters
+#: such as the LGPL, or another version, differ in more shingles than ``CONTAINMENT`` allows.
+PASSAGES = [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met"),
+    ("BSD", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("BSD", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("CC-BY-NC-4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "the terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License"),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license"),
+    ("GPL-3.0", "the terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License"),
+    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files"),
+    ("MIT", "License-Identifier: MIT"),
+]
 WIDTH = 5
 CONTAINMENT = 0.8
 #: Anything but digits and letters separates words; all of non-ASCII text counts as letters.
@@ -48,22 +70,22 @@ def _shingles(text: Column, width: int) -> Column:
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
-    """The license notices (by default ``NOTICES``) in each document.
+    """The license notices (by default ``NOTICES`` and ``PASSAGES``) in each document.
 
     Returns doc_id, license, containment (the largest share of the notice's shingles found
     together) and word (roughly where, in words from the start), one row for each license in
     a document. Null and empty texts have none. A notice of fewer than five words is one
     shingle; one without words is never found."""
     spark, by_width = docs.sparkSession, {}
-    known = spark.createDataFrame(list((NOTICES if notices is None else notices).items()) or [("", "")],
-                                  "license string, text string")
+    texts = [*NOTICES.items(), *PASSAGES] if notices is None else list(notices.items())
+    known = spark.createDataFrame(texts or [("", "")], "license string, text string")
     for row in known.select("license", "text", F.size(_words(F.col("text"))).alias("n_words")).collect():
         if row.n_words:
             by_width.setdefault(min(WIDTH, row.n_words), []).append((row.license, row.text))
     found = spark.createDataFrame([], "doc_id long, license string, containment double, word int")
     for width, rows in by_width.items():
         found = found.unionByName(_find(docs, spark.createDataFrame(rows, "license string, text string"), width))
-    return found
+    return found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("word").alias("word"))
 
 
 def _find(docs: DataFrame, notices: DataFrame, width: int) -> DataFrame:
