@@ -47,6 +47,17 @@ PASSAGES = [
             "associated documentation files"),
     ("MIT", "License-Identifier: MIT"),
 ]
+#: Other usual wordings of the notices, which are too short to be found when a word has changed.
+WORDINGS = [
+    *(("MIT", f"{verb} under the MIT License")
+      for verb in ("Available", "Distributed", "Licensed", "Provided", "Published")),
+    *(("Apache-2.0", f"under the {name}")
+      for name in ("Apache License, Version 2.0", "Apache License v2.0", "Apache License 2.0", "Apache 2.0 License")),
+    ("CC-BY-NC-4.0", "under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "under a Creative Commons Attribution-NonCommercial 4.0"),
+    *((f"GPL-{number}.0", f"under the GNU General Public License {version}{number}")
+      for number in (2, 3) for version in ("v", "version ")),
+]
 WIDTH = 5
 CONTAINMENT = 0.8
 #: Anything but digits and letters separates words; all of non-ASCII text counts as letters.
@@ -70,14 +81,14 @@ def _shingles(text: Column, width: int) -> Column:
 
 
 def find_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
-    """The license notices (by default ``NOTICES`` and ``PASSAGES``) in each document.
+    """The license notices (by default all above) in each document.
 
     Returns doc_id, license, containment (the largest share of the notice's shingles found
     together) and word (roughly where, in words from the start), one row for each license in
     a document. Null and empty texts have none. A notice of fewer than five words is one
     shingle; one without words is never found."""
     spark, by_width = docs.sparkSession, {}
-    texts = [*NOTICES.items(), *PASSAGES] if notices is None else list(notices.items())
+    texts = [*NOTICES.items(), *PASSAGES, *WORDINGS] if notices is None else list(notices.items())
     known = spark.createDataFrame(texts or [("", "")], "license string, text string")
     for row in known.select("license", "text", F.size(_words(F.col("text"))).alias("n_words")).collect():
         if row.n_words:

@@ -18,6 +18,8 @@ TEXTS = [
     ("The GNU General Public License is a free, copyleft license for software and other kinds of works.", {"GPL-3.0"}),
     ("// SPDX-License-Identifier: MIT", {"MIT"}), ("# SPDX-License-Identifier: GPL-3.0-or-later", {"GPL-3.0"}),
     ("Released under the MIT License. SPDX-License-Identifier: MIT", {"MIT"}),
+    ("Licensed under the Apache License v2.0", {"Apache-2.0"}), ("Licensed under the MIT License", {"MIT"}),
+    ("Released under CC BY-NC 4.0.", {"CC-BY-NC-4.0"}), ("Shared under the GNU General Public License v3.0", {"GPL-3.0"}),
     ("All rights reserved.", {"proprietary"}), ("A permission to redistribute the license.", set()), (None, set()),
 ]
 
