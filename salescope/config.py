@@ -31,8 +31,8 @@ class ReportConfig:
     # Label of the all-categories subtotal, and how it is shown in the options list.
     all_key: str = "all"
     all_label: str = "All"
-    # Largest dimension (in rows) that is broadcast to every task.
-    broadcast_max_rows: int = 2_000_000
+    # Largest table (in bytes, estimated from its rows and columns) that is broadcast to every task.
+    broadcast_max_bytes: int = 200_000_000
 
 
 DEFAULT_CONFIG = ReportConfig()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -61,6 +61,14 @@ def calendar_validation(dates: DataFrame) -> DataFrame:
     return _calendar_summary(dates).select("cy_days", "py_days", "cy_asof", "py_asof", "valid")
 
 
+def require_valid(row: Row) -> None:
+    """Raise ``CalendarError`` unless the check row is valid."""
+    if not row["valid"]:
+        raise CalendarError(
+            f"calendar must flag exactly one current and one prior as-of day; "
+            f"found {row['cy_days']} current and {row['py_days']} prior")
+
+
 def require_cutoffs(dates: DataFrame) -> Cutoffs:
     """The two as-of day ids, or ``CalendarError`` when the calendar is ambiguous.
 
@@ -68,12 +76,7 @@ def require_cutoffs(dates: DataFrame) -> Cutoffs:
     (and are pushed into the calendar scan as plain range filters).
     """
     row = _calendar_summary(dates).first()
-    if row is None or not row["valid"]:
-        cy_days = row["cy_days"] if row else 0
-        py_days = row["py_days"] if row else 0
-        raise CalendarError(
-            f"calendar must flag exactly one current and one prior as-of day; "
-            f"found {cy_days} current and {py_days} prior")
+    require_valid(row)
     return Cutoffs(cy_asof=int(row["cy_asof"]), py_asof=int(row["py_asof"]),
                    first_key=row["first_key"], last_key=row["last_key"])
 

@@ -122,11 +122,8 @@ def sales_duplicate_lines(src: Sources) -> DataFrame:
     sales = src.table("fact_sales")
     fingerprint = F.xxhash64(*[F.col(c) for c in LINE_COLUMNS],
                              *[F.col(c).isNull() for c in LINE_COLUMNS])
-    repeated = (sales.select(fingerprint.alias("fp")).groupBy("fp").count()
-                .where(F.col("count") >= 2).select("fp"))
-    bound = src.config.broadcast_max_rows
-    if repeated.limit(bound + 1).count() <= bound:
-        repeated = F.broadcast(repeated)
+    repeated = src.stored_keys(sales.select(fingerprint.alias("fp")).groupBy("fp").count()
+                               .where(F.col("count") >= 2).select("fp"))
     candidates = sales.withColumn("fp", fingerprint).join(repeated, "fp", "left_semi")
     return (candidates.groupBy(*LINE_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),

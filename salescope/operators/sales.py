@@ -13,6 +13,8 @@ unsummed: summing them first would shuffle nearly every line and hardly reduce t
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,30 +56,34 @@ def period_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] |
 
 
 def base_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,
-               sales: DataFrame | None = None) -> DataFrame:
+               sales: DataFrame | None = None, columns: Iterable[str] = BASE_KEYS) -> DataFrame:
     """Period invoice lines of allow-listed customers with their descriptive columns, one row
-    per line (the base table before summing; also usable on a stream of lines)."""
+    per line (the base table before summing; also usable on a stream of lines). Product groups,
+    carriers and suppliers are joined only for ``columns`` that come from them."""
     lines = period_lines(src, periods, key_range, sales)
-    groups = src.small("base:groups", lambda: src.table("dim_productgroup").select(
-        "product_group_key", "cat", F.col("product_group_id").alias("rcat")), ("dim_productgroup",))
-    carriers = src.carriers().select("carrier_key", F.col("order_type").alias("order_type_code"))
-    suppliers = src.small("base:suppliers", lambda: src.table("dim_supplier").select(
-        "supplier_key", "vendor_id"), ("dim_supplier",))
     customers = src.small("base:customers", lambda: allowed_customers(src).drop("legacy_customer"),
                           ("dim_customer",))
-    return (lines
-            .join(customers, "customer_key", "inner")
-            .join(groups, "product_group_key", "left")
-            .join(carriers, "carrier_key", "left")
-            .join(suppliers, "supplier_key", "left")
-            .withColumnRenamed("order_no", "order_nbr"))
+    lines = lines.join(customers, "customer_key", "inner")
+    if {"cat", "rcat"} & set(columns):
+        groups = src.small("base:groups", lambda: src.table("dim_productgroup").select(
+            "product_group_key", "cat", F.col("product_group_id").alias("rcat")), ("dim_productgroup",))
+        lines = lines.join(groups, "product_group_key", "left")
+    if "order_type_code" in columns:
+        carriers = src.carriers().select("carrier_key", F.col("order_type").alias("order_type_code"))
+        lines = lines.join(carriers, "carrier_key", "left")
+    if "vendor_id" in columns:
+        suppliers = src.small("base:suppliers", lambda: src.table("dim_supplier").select(
+            "supplier_key", "vendor_id"), ("dim_supplier",))
+        lines = lines.join(suppliers, "supplier_key", "left")
+    return lines.withColumnRenamed("order_no", "order_nbr")
 
 
 def report_lines(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,
-                 sales: DataFrame | None = None) -> DataFrame:
-    """``base_lines`` with the columns of ``sales_base``, one row per invoice line."""
-    return base_lines(src, periods, key_range, sales).select(
-        *BASE_KEYS, F.col("qty_shipped").alias("qty"), F.col("extended_price").alias("sls"))
+                 sales: DataFrame | None = None, columns: Iterable[str] = BASE_KEYS) -> DataFrame:
+    """``base_lines`` with the columns of ``sales_base`` (or only those of its keys that are named),
+    one row per invoice line."""
+    return base_lines(src, periods, key_range, sales, columns).select(
+        *columns, F.col("qty_shipped").alias("qty"), F.col("extended_price").alias("sls"))
 
 
 def sales_base(src: Sources, periods: DataFrame, key_range: tuple[str, str] | None = None,

@@ -3,17 +3,16 @@
 Each active ship-to gets a complete grid: every current-month weekday x category (daily
 trend) and every current-year fiscal month x category (monthly trend), zero-filled.
 
-The grid axes (days, months, categories) are bounded by the calendar and the category list,
-so they are read back once (with an explicit bound check) as a literal list of cells. Only
-the cells that have sales travel through a shuffle, aggregated by customer, timeframe,
-category and day (a customer with many lines is spread over many keys). Each customer's
-dense, ordered array is then generated in place by looking every grid cell up in that
-customer's map of sparse cells: no cartesian join is planned and no zero cell is shuffled.
+The calendar says which grid cells a day's sales count in: its own day and month, and the day
+and month that last year's ones are compared with. Every invoice line meets that small table
+once and all cells are summed in one aggregation. Only cells with sales are shuffled; each
+customer's dense, ordered array is generated in place by looking every grid cell up in its map of
+sparse cells. The grid itself is one row, which the plan computes once and every task receives.
 """
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +30,16 @@ TREND_CELL = T.StructType([
     T.StructField("py", MONEY),
 ])
 
+
 def category_axis(src: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every distinct non-null category code, plus the ``all`` subtotal."""
     cats = src.table("dim_productgroup").where(F.col("cat").isNotNull()).select("cat")
     return cats.union(src.spark.range(1).select(F.lit(config.all_key).alias("cat"))).distinct()
 
 
-def _axis_values(src: Sources, config: ReportConfig) -> list[str]:
-    def compute() -> list[str]:
-        rows = category_axis(src, config).collect()
-        return sorted(r["cat"] for r in rows)
-    return src.memo("trend:axis", compute)
+def _axis(src: Sources, config: ReportConfig) -> Column:
+    """The category axis as one array, computed once within the plan."""
+    return category_axis(src, config).agg(F.sort_array(F.collect_list("cat"))).scalar()
 
 
 def trend_days(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -60,113 +58,63 @@ def trend_months(periods: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _explode_values(values: list[str], name: str) -> Column:
-    return F.explode(F.array(*[F.lit(v) for v in values])).alias(name)
-
-
 def month_spine(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each current-year fiscal month x every category of the axis: date_id, mm, cat."""
-    cats = _axis_values(src, config)
-    return trend_months(periods).select("date_id", "mm", _explode_values(cats, "cat"))
+    return trend_months(periods).select("date_id", "mm", F.explode(_axis(src, config)).alias("cat"))
 
 
 def day_spine(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each kept current-month weekday x category (hidden category excluded):
     date_id, date_id_py, dt, cat."""
-    cats = [c for c in _axis_values(src, config) if c != config.hidden_category]
-    return trend_days(src, periods, config).select(
-        "date_id", "date_id_py", "dt", _explode_values(cats, "cat"))
-
-
-def _sales_by(base: DataFrame, keys: list[str], config: ReportConfig) -> DataFrame:
-    """Sales per customer and keys, per category and for ``all``, rounded to cents."""
-    agg = base.groupingSets([["ship_to_id", *keys, "cat"], ["ship_to_id", *keys]],
-                            "ship_to_id", *keys, "cat").agg(
-        F.sum("sls").alias("sls"), F.grouping("cat").alias("g"))
-    return (agg.where((F.col("g") == 1) | F.col("cat").isNotNull())
-            .select(F.col("ship_to_id").alias("cust"), *keys,
-                    F.when(F.col("g") == 1, F.lit(config.all_key)).otherwise(F.col("cat")).alias("cat"),
-                    to_money("sls").alias("sls")))
+    return (trend_days(src, periods, config)
+            .select("date_id", "date_id_py", "dt", F.explode(_axis(src, config)).alias("cat"))
+            .where(F.col("cat") != config.hidden_category))
+
 
+def trend_grid(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every grid cell in report order, as one row with one array of zero-valued elements: daily
+    cells under ``fm`` (hidden category excluded) and monthly cells under ``fy``."""
+    days = day_spine(src, periods, config).select(F.lit("fm").alias("tf"), "cat", F.col("date_id").alias("dt"))
+    months = month_spine(src, periods, config).select(F.lit("fy").alias("tf"), "cat", F.col("date_id").alias("dt"))
+    zero = F.lit(0).cast(MONEY)
+    cells = F.sort_array(F.collect_list(F.struct("tf", "cat", "dt", zero.alias("cy"), zero.alias("py"))))
+    return days.unionByName(months).agg(cells.cast(T.ArrayType(TREND_CELL)).alias("grid"))
 
-def trend_spine(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> list[tuple]:
-    """Every grid cell as (tf, cat, dt), in report order: daily cells under ``fm`` (hidden
-    category excluded) and monthly cells under ``fy``. Read back once: a cell for each day of a
-    month and month of a year, by category."""
-    def compute() -> list[tuple]:
-        cats = _axis_values(src, config)
-        days = trend_days(src, periods, config).select("date_id").collect()
-        months = trend_months(periods).select("date_id").collect()
-        cells = [("fm", c, d["date_id"]) for d in days for c in cats if c != config.hidden_category]
-        cells += [("fy", c, m["date_id"]) for m in months for c in cats]
-        return sorted(cells)
-    return src.memo("trend:spine", compute)
+
+def cells_of_days(src: Sources, periods: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The grid dates that each day's sales count in: date_id, tf, dt and per (``CY`` or ``PY``, the
+    side of the comparison). A day has its own date and month, or those compared with it."""
+    def build() -> DataFrame:
+        days = trend_days(src, periods, config)
+        in_months = periods.where(F.col("fm").isNotNull()).select("date_id")
+        side = [days.select(F.col(day).alias("date_id"), F.lit("fm").alias("tf"), F.col("date_id").alias("dt"), F.lit(per).alias("per"))
+                for day, per in (("date_id", "CY"), ("date_id_py", "PY"))]
+        months = trend_months(periods).withColumnRenamed("date_id", "dt")
+        monthly = periods.join(months, "mm").select("date_id", F.lit("fy").alias("tf"), "dt", F.col("fy").alias("per"))
+        return reduce(DataFrame.unionByName, side).join(in_months, "date_id", "left_semi").unionByName(monthly)
+    return src.small("trend:days", build, ("dim_fiscaldates",))
 
 
 def trend_cells(src: Sources, base: DataFrame, periods: DataFrame,
                 config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Sparse trend cells: cust, tf, cat, dt, cy, py for grid cells with any sales.
+    """Sparse trend cells: cust, tf, cat, dt, cy, py for dates of the grid with any sales, per
+    category and for ``all``, rounded to cents.
 
     Daily cells take month-to-date sales of the day (cy) and of its comparable prior-year day
-    (py); monthly cells take the fiscal month's sales of each year. Only cells of the grid
-    are produced; the zero cells are added when the arrays are built.
+    (py); monthly cells take the fiscal month's sales of each year.
     """
-    spine = trend_spine(src, periods, config)
-    day_cats = sorted({c for tf, c, _ in spine if tf == "fm"})
-    month_cats = sorted({c for tf, c, _ in spine if tf == "fy"})
-    zero = F.lit(0).cast(MONEY)
+    lines = base.select("ship_to_id", "cat", "date_id", "sls").join(cells_of_days(src, periods, config), "date_id")
 
-    # At most one month of days and one year of months: bounded by the calendar.
-    days = F.broadcast(trend_days(src, periods, config).select("date_id", "date_id_py"))
-    daily = _sales_by(base.where(F.col("fm").isNotNull()), ["date_id"], config)
-    daily = daily.where(F.col("cat").isin(*day_cats))
-    day_cy = (daily.join(days.select("date_id"), "date_id", "left_semi")
-              .select("cust", F.lit("fm").alias("tf"), "cat", F.col("date_id").alias("dt"),
-                      F.col("sls").alias("cy"), zero.alias("py")))
-    day_py = (daily.withColumnRenamed("date_id", "date_id_py")
-              .join(days.where(F.col("date_id_py").isNotNull()), "date_id_py")
-              .select("cust", F.lit("fm").alias("tf"), "cat", F.col("date_id").alias("dt"),
-                      zero.alias("cy"), F.col("sls").alias("py")))
-
-    months = F.broadcast(trend_months(periods))
-    monthly = (_sales_by(base, ["mm", "fy"], config).where(F.col("cat").isin(*month_cats))
-               .join(months, "mm")
-               .select("cust", F.lit("fy").alias("tf"), "cat", F.col("date_id").alias("dt"),
-                       F.when(F.col("fy") == "CY", F.col("sls")).otherwise(zero).alias("cy"),
-                       F.when(F.col("fy") == "PY", F.col("sls")).otherwise(zero).alias("py")))
-    cells = day_cy.unionByName(day_py).unionByName(monthly)
-    return (cells.groupBy("cust", "tf", "cat", "dt")
-            .agg(F.sum("cy").cast(MONEY).alias("cy"), F.sum("py").cast(MONEY).alias("py")))
-
-
-def _cell_position(spine: list[tuple]) -> Column:
-    """0-based position of a (tf, cat, dt) cell in ``spine``, computed from small literal
-    axes (the spine is sorted by tf, then cat, then dt, and is a full product per tf)."""
-    pos = None
-    offset = 0
-    for tf in sorted({t for t, _, _ in spine}):
-        cats = sorted({c for t, c, _ in spine if t == tf})
-        dts = sorted({d for t, _, d in spine if t == tf})
-        cat_pos = F.array_position(F.array(*[F.lit(c) for c in cats]), F.col("cat")) - 1
-        dt_pos = F.array_position(F.array(*[F.lit(d) for d in dts]), F.col("dt")) - 1
-        here = F.lit(offset) + cat_pos * F.lit(len(dts)) + dt_pos
-        pos = F.when(F.col("tf") == tf, here) if pos is None else pos.when(F.col("tf") == tf, here)
-        offset += len(cats) * len(dts)
-    return pos.cast("int")
-
-
-def dense_trend(spine: list[tuple], cells: Column) -> Column:
-    """The full, ordered trend array of one customer from its map of sparse cells.
-
-    ``cells`` maps a cell's position in ``spine`` to its complete element
-    struct(tf, cat, dt, cy, py), or is NULL when the customer has no sales cells. The grid is
-    a literal array of zero elements; each element is replaced by the customer's cell at the
-    same position when there is one (one lookup per element, no per-element construction).
-    """
-    zeros = [{"tf": tf, "cat": cat, "dt": dt, "cy": 0, "py": 0} for tf, cat, dt in spine]
-    # One JSON literal, folded to a constant array by the optimizer.
-    grid = F.from_json(F.lit(json.dumps(zeros)), T.ArrayType(TREND_CELL))
-    return F.transform(grid, lambda k, i: F.coalesce(F.element_at(cells, i), k))
+    def total(per: str) -> Column:
+        return to_money(F.coalesce(F.sum(F.when(F.col("per") == per, F.col("sls"))), F.lit(0)))
+
+    sums = lines.groupingSets([["ship_to_id", "tf", "dt", "cat"], ["ship_to_id", "tf", "dt"]],
+                              "ship_to_id", "tf", "dt", "cat").agg(
+        total("CY").alias("cy"), total("PY").alias("py"), F.grouping("cat").alias("g"))
+    return (sums.where((F.col("g") == 1) | F.col("cat").isNotNull())
+            .select(F.col("ship_to_id").alias("cust"), "tf",
+                    F.when(F.col("g") == 1, F.lit(config.all_key)).otherwise(F.col("cat")).alias("cat"),
+                    "dt", "cy", "py"))
 
 
 def trend_arrays(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,
@@ -174,17 +122,20 @@ def trend_arrays(src: Sources, base: DataFrame, periods: DataFrame, customers: D
     """Per active customer, its complete trend array: ship_to_id, trend.
 
     Only the sparse cells are shuffled (one small map per customer, keyed by grid position);
-    the dense, ordered array is generated in place from the grid axes.
+    each element of the grid is replaced by the customer's cell at its position, if there is one.
     """
-    spine = trend_spine(src, periods, config)
-    cells = trend_cells(src, base, periods, config)
-    maps = cells.groupBy(F.col("cust").alias("ship_to_id")).agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            _cell_position(spine).alias("k"),
-            F.struct("tf", "cat", F.col("dt").cast(T.IntegerType()).alias("dt"), "cy", "py").alias("v"))
-        )).alias("cells"))
+    grid = trend_grid(src, periods, config)
+    # A cell for each category and weekday of a month or month of a year. Cells outside the grid
+    # (the hidden category's days) find no position.
+    positions = src.small("trend:positions", lambda: grid.select(F.posexplode("grid").alias("k", "cell")).select(
+        "k", "cell.tf", "cell.cat", "cell.dt"), ("dim_productgroup", "dim_fiscaldates"))
+    maps = (trend_cells(src, base, periods, config).join(positions, ["tf", "cat", "dt"])
+            .groupBy(F.col("cust").alias("ship_to_id"))
+            .agg(F.map_from_entries(F.collect_list(F.struct(
+                "k", F.struct("tf", "cat", "dt", "cy", "py").alias("v")))).alias("cells")))
+    filled = F.transform("grid", lambda zero, k: F.coalesce(F.element_at("cells", k), zero))
     return (customers.select("ship_to_id").join(maps, "ship_to_id", "left")
-            .select("ship_to_id", dense_trend(spine, F.col("cells")).alias("trend")))
+            .withColumn("grid", grid.scalar()).select("ship_to_id", filled.alias("trend")))
 
 
 def sales_trend(src: Sources, base: DataFrame, periods: DataFrame, customers: DataFrame,

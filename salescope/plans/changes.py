@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.plans import refresh, report
-from salescope.plans.runtime import materialize
 from salescope.sources.tables import Sources
 
 
@@ -48,6 +47,5 @@ def changes_since(src: Sources, loaded_from: str) -> DataFrame:
     new_lines = refresh.lines_loaded_from(src.table("fact_sales"), loaded_from)
     lines = refresh.lines_of(src, refresh.touched_ship_tos(src, new_lines))
     earlier = lines.where(F.col("load_ts") < F.lit(loaded_from).cast("timestamp_ntz"))
-    before, after = (materialize(report.customer_sales_report(src.with_table("fact_sales", edition)))
-                     for edition in (earlier, lines))
+    before, after = (report.customer_sales_report(src.with_table("fact_sales", edition)) for edition in (earlier, lines))
     return changed_rows(before, after, src.config.all_key)

@@ -8,7 +8,6 @@ publish tables also write them under the session's work folder (see ``runtime``)
 from __future__ import annotations
 
 import hashlib
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,25 +17,34 @@ from salescope.operators import (fiscal, insights, kpis, options, quality, quote
 from salescope.plans import changes, publish, reconciliation, report, tables
 from salescope.plans.runtime import work_dir
 from salescope.sources import landing
-from salescope.sources.tables import Sources, read_sources, table_path
+from salescope.sources.tables import SCHEMAS, Sources, read_sources, table_path
 
-log = logging.getLogger(__name__)
+#: Key columns of the base table that the trends and every ranked list read.
+TREND_COLUMNS = ("ship_to_id", "cat", "date_id")
+RANKED_COLUMNS = ("ship_to_id", "fy", "fm", "cat")
 
 
-def _inputs(spark: SparkSession, root: str, materialize_base: str = "none") -> report.ReportInputs:
-    return report.prepare(read_sources(spark, root), materialize_base)
+def _inputs(spark: SparkSession, root: str, *columns: str) -> report.ReportInputs:
+    """The lazy inputs of a single section, which reads these key columns of the base."""
+    return report.prepare(read_sources(spark, root), "none", columns)
+
+
+def published(spark: SparkSession, root: str, name: str, rows: DataFrame, meta: dict | None = None) -> DataFrame:
+    """Publish a job's result as the new version of its table and return that."""
+    target = work_dir(spark, name, dataset_id(root))
+    tables.publish(rows, target, meta)
+    return tables.read_current(spark, target)
 
 
 # -- calendar -------------------------------------------------------------------------------
 
 
 def calendar_validation(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar check row; logs an error when the calendar is not usable."""
+    """Publish the calendar check row and return it. Raises ``CalendarError``, after publishing, when
+    the calendar is not usable, so that a scheduler stops before the report jobs."""
     src = read_sources(spark, root)
-    result = fiscal.calendar_validation(src.table("dim_fiscaldates"))
-    row = result.first()
-    if row is None or not row["valid"]:
-        log.error("calendar is not valid: %s", row)
+    result = published(spark, root, "calendar_validation", fiscal.calendar_validation(src.table("dim_fiscaldates")))
+    fiscal.require_valid(result.first())
     return result
 
 
@@ -55,7 +63,7 @@ def sales_base(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root).customers
+    return _inputs(spark, root, "ship_to_id").customers
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +79,7 @@ def last_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_header(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, "ship_to_id")
     return cust_ops.customer_header(inp.src, inp.customers)
 
 
@@ -79,47 +87,47 @@ def customer_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_kpi(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, "ship_to_id", "fy", "fm", "cat")
     return kpis.spend_kpi(inp.base, inp.src.config)
 
 
 def order_first_dates(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, "ship_to_id", "cat", "order_nbr", "order_type_code", "date_id")
     return kpis.order_first_dates(inp.base, inp.src.config)
 
 
 def order_kpi(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, "ship_to_id", "cat", "order_nbr", "order_type_code", "date_id")
     return kpis.order_kpi(inp.base, inp.periods, inp.src.config)
 
 
 def category_spend(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, "ship_to_id", "fy", "fm", "cat")
     return kpis.category_spend(inp.base, inp.src.categories())
 
 
 def top_product_groups(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *RANKED_COLUMNS, "rcat")
     return rankings.top_product_groups(inp.src, inp.base)
 
 
 def top_vendors(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *RANKED_COLUMNS, "vendor_id")
     return rankings.top_vendors(inp.src, inp.base)
 
 
 def top_items_by_sales(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *RANKED_COLUMNS, "item_id")
     return rankings.top_items_by_sales(inp.src, inp.base)
 
 
 def top_items_by_quantity(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *RANKED_COLUMNS, "item_id")
     return rankings.top_items_by_quantity(inp.src, inp.base)
 
 
 def top_returns(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *RANKED_COLUMNS, "item_id", "order_type_code")
     return rankings.top_returns(inp.src, inp.base)
 
 
@@ -167,38 +175,30 @@ def day_spine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *TREND_COLUMNS)
     return trends.daily_trend(inp.src, inp.base, inp.periods, inp.customers, inp.src.config)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *TREND_COLUMNS)
     return trends.monthly_trend(inp.src, inp.base, inp.periods, inp.customers, inp.src.config)
 
 
 def sales_trend(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, *TREND_COLUMNS)
     return trends.sales_trend(inp.src, inp.base, inp.periods, inp.customers, inp.src.config)
 
 
 def timeframe_options(spark: SparkSession, root: str) -> DataFrame:
-    return options.timeframe_options(_inputs(spark, root).customers)
+    return options.timeframe_options(_inputs(spark, root, "ship_to_id").customers)
 
 
 def category_options(spark: SparkSession, root: str) -> DataFrame:
-    inp = _inputs(spark, root)
+    inp = _inputs(spark, root, "ship_to_id", "fy", "fm", "cat")
     return options.category_options(kpis.spend_kpi(inp.base, inp.src.config),
                                     inp.src.categories(), inp.src.config)
 
 
-# -- the report -----------------------------------------------------------------------------
-
-
-def customer_sales_report_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The report rows, built lazily (no table is written)."""
-    return report.customer_sales_report(read_sources(spark, root))
-
-
 # -- input checks and analyses --------------------------------------------------------------
 
 
@@ -215,7 +215,10 @@ def duplicate_ship_to_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    return quality.sales_duplicate_lines(read_sources(spark, root))
+    """Publish the invoice lines that arrived more than once and return them."""
+    src = read_sources(spark, root)
+    with src.intermediates:
+        return published(spark, root, "sales_duplicate_lines", quality.sales_duplicate_lines(src))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
@@ -243,8 +246,10 @@ def approx_heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The report rows with every section rendered as JSON text, as a website reads them."""
-    return publish.report_documents(report.customer_sales_report(read_sources(spark, root)))
+    """Publish the report rows with every section rendered as JSON text, as a website reads them."""
+    src = read_sources(spark, root)
+    with src.intermediates:
+        return published(spark, root, "report_documents", publish.report_documents(report.customer_sales_report(src)))
 
 
 def dataset_id(root: str) -> str:
@@ -255,10 +260,9 @@ def dataset_id(root: str) -> str:
 
 
 def inputs_id(spark: SparkSession, root: str) -> str:
-    """Identifies the input files at ``root`` by path, size and time of change."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-             .load(root).selectExpr("concat_ws(' ', path, length, unix_micros(modificationTime)) AS file"))
-    return hashlib.sha1("\n".join(sorted(row.file for row in files.collect())).encode()).hexdigest()
+    """Identifies the report's input files at ``root`` by path, size and time of change."""
+    found = landing.data_files(spark, [table_path(root, name) for name in (*SCHEMAS, "external_report")])
+    return hashlib.sha1("\n".join(sorted(f"{of.file} {of.version}" for of in found)).encode()).hexdigest()
 
 
 def customer_sales_report(spark: SparkSession, root: str) -> DataFrame:
@@ -268,10 +272,9 @@ def customer_sales_report(spark: SparkSession, root: str) -> DataFrame:
     Publishing replaces the previous version in one step, and a rerun after a stop simply
     publishes again (see ``tables``).
     """
-    rows = report.customer_sales_report(read_sources(spark, root))
-    target = work_dir(spark, "customer_sales_report", dataset_id(root))
-    tables.publish(rows, target)
-    return tables.read_current(spark, target)
+    src = read_sources(spark, root)
+    with src.intermediates:
+        return published(spark, root, "customer_sales_report", report.customer_sales_report(src))
 
 
 #: What the second origin calls the report's columns.
@@ -282,12 +285,12 @@ def consolidated_report(spark: SparkSession, root: str) -> DataFrame:
     """Publish this origin's report followed by the second origin's rows (``external_report``),
     aligned by column name, and return the published table. A bad calendar raises before
     anything is written; publishing replaces the previous version in one step."""
-    rows = publish.consolidate_reports(
-        report.customer_sales_report(read_sources(spark, root)),
-        spark.read.parquet(table_path(root, "external_report")), renames=EXTERNAL_NAMES)
-    target = work_dir(spark, "consolidated_report", dataset_id(root))
-    tables.publish(rows, target, {"inputs": inputs_id(spark, root)})
-    return tables.read_current(spark, target)
+    src = read_sources(spark, root)
+    with src.intermediates:
+        rows = publish.consolidate_reports(
+            report.customer_sales_report(src),
+            spark.read.parquet(table_path(root, "external_report")), renames=EXTERNAL_NAMES)
+        return published(spark, root, "consolidated_report", rows, {"inputs": inputs_id(spark, root)})
 
 
 def published_consolidation(spark: SparkSession, root: str) -> DataFrame:
@@ -311,18 +314,20 @@ def cross_origin_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_changes(spark: SparkSession, root: str, loaded_from: str = "2026-06-10 00:00:00") -> DataFrame:
-    """The ship-tos whose report row changed through the invoice lines loaded at or after a time,
-    and in which sections."""
-    return changes.changes_since(read_sources(spark, root), loaded_from)
+    """Publish the ship-tos whose report row changed through the invoice lines loaded at or after a
+    time, and in which sections, and return that table."""
+    src = read_sources(spark, root)
+    with src.intermediates:
+        return published(spark, root, "report_changes", changes.changes_since(src, loaded_from))
 
 
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Publish how each ship-to's reported sales tie to its invoice lines and return that table.
     Raises ``ReconciliationError``, after publishing, when a figure does not tie."""
     src = read_sources(spark, root)
-    target = work_dir(spark, "report_reconciliation", dataset_id(root))
-    tables.publish(reconciliation.reconcile(src, report.customer_sales_report(src)), target)
-    rows = tables.read_current(spark, target)
+    with src.intermediates:
+        rows = published(spark, root, "report_reconciliation",
+                         reconciliation.reconcile(src, report.customer_sales_report(src)))
     reconciliation.require_ties(rows)
     return rows
 
@@ -335,7 +340,7 @@ def ingest_sales_files(spark: SparkSession, root: str) -> DataFrame:
     the work folder); returns the quarantined lines with their reason."""
     src = read_sources(spark, root)
     out = work_dir(spark, "ingest_sales", dataset_id(root))
-    return landing.ingest_files(src, sorted(src.table("fact_sales").inputFiles()), "fact_sales", out).quarantine
+    return landing.ingest_files(src, [table_path(root, "fact_sales")], "fact_sales", out).quarantine
 
 
 def ingest_order_files(spark: SparkSession, root: str) -> DataFrame:
@@ -343,4 +348,4 @@ def ingest_order_files(spark: SparkSession, root: str) -> DataFrame:
     returns the quarantined lines with their reason."""
     src = read_sources(spark, root)
     out = work_dir(spark, "ingest_orders", dataset_id(root))
-    return landing.ingest_files(src, sorted(src.table("fact_orders").inputFiles()), "fact_orders", out).quarantine
+    return landing.ingest_files(src, [table_path(root, "fact_orders")], "fact_orders", out).quarantine

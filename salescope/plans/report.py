@@ -3,7 +3,8 @@
 Plan shape:
 
 1. Validate the calendar (stop before any output when the as-of days are ambiguous).
-2. Select the base lines once and store them as Parquet; every section reads its own columns.
+2. Select the base lines once and store them as Parquet, and likewise the row set and the sales
+   totals that several sections show; every section reads its own columns.
 3. Build the flat sections (header, KPIs, ranked lists, trends, options).
 4. Nest: union all per-ship-to sections into one frame (one struct column per section) and
    group once by ship_to_id with a ``collect_list`` per section: one shuffle for eleven
@@ -16,7 +17,7 @@ Plan shape:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,7 @@ from pyspark.sql import functions as F
 from salescope.operators import customers as cust_ops
 from salescope.operators import kpis, options, quotes, rankings, trends
 from salescope.operators.fiscal import Cutoffs, fiscal_periods, require_cutoffs
-from salescope.operators.sales import period_key_range, report_lines
-from salescope.plans.runtime import materialize
+from salescope.operators.sales import BASE_KEYS, period_key_range, report_lines
 from salescope.sources.tables import Sources
 
 LIST_FIELDS = ["tf", "cat", "vendor", "item", "itemdesc", "slscy", "slspy", "slsvar", "qtycy", "qtypy"]
@@ -63,18 +63,20 @@ class ReportInputs:
     periods: DataFrame
     base: DataFrame
     customers: DataFrame
+    #: How what several sections read is kept: see ``Intermediates.store``.
+    materialize: str
 
 
-def prepare(src: Sources, materialize_base: str = "parquet",
-            sales: DataFrame | None = None) -> ReportInputs:
-    """Validate the calendar, then build (and materialise) the base table and the row set."""
+def prepare(src: Sources, materialize_base: str = "parquet", columns: Iterable[str] = BASE_KEYS) -> ReportInputs:
+    """Validate the calendar, then build (and materialise) the base table, with the named key
+    columns, and the row set."""
     cutoffs = require_cutoffs(src.table("dim_fiscaldates"))
     periods = src.small("periods", lambda: fiscal_periods(src.table("dim_fiscaldates"), cutoffs),
                         ("dim_fiscaldates",))
-    base = materialize(report_lines(src, periods, cutoffs.key_range or period_key_range(periods), sales),
-                       materialize_base)
-    customers = cust_ops.active_customers(src, base)
-    return ReportInputs(src=src, cutoffs=cutoffs, periods=periods, base=base, customers=customers)
+    lines = report_lines(src, periods, cutoffs.key_range or period_key_range(periods), columns=columns)
+    base = src.intermediates.store(lines, materialize_base)
+    customers = src.intermediates.store(cust_ops.active_customers(src, base), materialize_base)
+    return ReportInputs(src, cutoffs, periods, base, customers, materialize_base)
 
 
 # -- flat sections, each keyed by ``cust`` --------------------------------------------------
@@ -83,12 +85,13 @@ def prepare(src: Sources, materialize_base: str = "parquet",
 def flat_sections(inp: ReportInputs) -> dict[str, DataFrame]:
     src, base, periods, customers = inp.src, inp.base, inp.periods, inp.customers
     cfg = src.config
-    spend = kpis.spend_kpi(base, cfg)
+    totals = src.intermediates.store(kpis.year_totals(base), inp.materialize)
+    spend = kpis.spend_of(totals, cfg)
     return {
         "cust_data": cust_ops.customer_header(src, customers),
         "spend": spend,
         "orders": kpis.order_kpi(base, periods, cfg),
-        "cat": kpis.category_spend(base, src.categories()),
+        "cat": kpis.category_spend_of(totals, src.categories()),
         "tf": options.timeframe_options(customers),
         "category": options.category_options(spend, src.categories(), cfg),
     }
@@ -182,6 +185,9 @@ def nest_report(inp: ReportInputs, flat: dict[str, DataFrame], arrays_of: dict[s
 
 
 def customer_sales_report(src: Sources, materialize_base: str = "parquet") -> DataFrame:
-    """Build the report (lazy; nothing is written). Raises CalendarError on a bad calendar."""
+    """Build the report. Raises CalendarError on a bad calendar, before anything is written.
+
+    The rows are computed when they are read, from tables that ``src.intermediates`` holds until
+    then: use it as a context manager around the build and the writing of its result."""
     inp = prepare(src, materialize_base)
     return nest_report(inp, flat_sections(inp), array_sections(inp), account_sections(inp))

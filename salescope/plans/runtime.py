@@ -31,21 +31,51 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def materialize(df: DataFrame, how: str = "parquet") -> DataFrame:
-    """Compute ``df`` once for several readers.
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-    ``parquet`` writes it to the shared work folder and reads it back: this cuts the lineage,
-    survives executor loss and lets each reader take only its columns; ``persist`` caches it in executor memory and
-    disk; ``none`` leaves it lazy.
+
+class Intermediates:
+    """Tables that a job computes once for several of its own readers.
+
+    They are needed until the job's result is written. Used as a context manager, it removes them
+    then, also when the job fails; each has a folder of its own that no other run knows.
     """
-    if how == "parquet":
-        path = work_dir(df.sparkSession, "intermediate", uuid.uuid4().hex)
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
-    if how == "persist":
-        cached = df.persist()
-        cached.count()
-        return cached
-    if how == "none":
-        return df
-    raise ValueError(f"unknown materialisation {how!r}")
+
+    def __init__(self) -> None:
+        self._stored: list[tuple[SparkSession, str]] = []
+        self._cached: list[DataFrame] = []
+
+    def store(self, df: DataFrame, how: str = "parquet") -> DataFrame:
+        """``df`` computed once. ``parquet`` writes it to the shared work folder and reads it back:
+        this cuts the lineage, survives executor loss and lets each reader take only its columns.
+        ``persist`` caches it in executor memory and disk; ``none`` leaves it lazy."""
+        if how == "parquet":
+            path = work_dir(df.sparkSession, "intermediate", uuid.uuid4().hex)
+            self._stored.append((df.sparkSession, path))
+            df.write.parquet(path)
+            return df.sparkSession.read.schema(df.schema).parquet(path)
+        if how == "persist":
+            cached = df.persist()
+            cached.count()
+            self._cached.append(cached)
+            return cached
+        if how == "none":
+            return df
+        raise ValueError(f"unknown materialisation {how!r}")
+
+    def remove(self) -> None:
+        for spark, path in self._stored:
+            files, folder = file_system(spark, path)
+            files.delete(folder, True)
+        for cached in self._cached:
+            cached.unpersist()
+        self._stored, self._cached = [], []
+
+    def __enter__(self) -> Intermediates:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()

@@ -11,7 +11,8 @@ The commit record is written by a Spark job, whose output only appears at job co
 reader either sees the old version or the new one. A run that stops before its commit
 leaves an unreferenced version directory and changes nothing; rerunning simply publishes
 again. Commit sequence numbers are never reused: a second writer racing for the same
-number fails on the existing directory instead of overwriting it.
+number fails on the existing directory instead of overwriting it. They have no gaps, so the
+newest record is found by asking for a few numbers, however many records there are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from salescope.plans.runtime import file_system
+
 SEQ_WIDTH = 12
 
 
@@ -39,22 +42,46 @@ def _root(path: str) -> str:
     return path.rstrip("/")
 
 
+def _parsed(line: str) -> Commit:
+    record = json.loads(line)
+    return Commit(seq=int(record["seq"]), version=record["version"], meta=record.get("meta", {}))
+
+
+def record_path(root: str, seq: int) -> str:
+    return f"{_root(root)}/_commits/{seq:0{SEQ_WIDTH}d}"
+
+
 def read_commits(spark: SparkSession, root: str) -> list[Commit]:
     """All commit records of a table, oldest first (empty when nothing was published)."""
     try:
         lines = spark.read.text(f"{_root(root)}/_commits/*/part-*").collect()
     except AnalysisException:
         return []
-    commits = []
-    for line in lines:
-        rec = json.loads(line["value"])
-        commits.append(Commit(seq=int(rec["seq"]), version=rec["version"], meta=rec.get("meta", {})))
-    return sorted(commits, key=lambda c: c.seq)
+    return sorted((_parsed(line["value"]) for line in lines), key=lambda c: c.seq)
+
+
+def _last_seq(spark: SparkSession, root: str) -> int:
+    """The highest number with a record folder: doubled until there is none, then halved in."""
+    def exists(seq: int) -> bool:
+        files, path = file_system(spark, record_path(root, seq))
+        return files.exists(path)
+
+    low, high = 0, 1
+    while exists(high):
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if exists(middle) else (low, middle)
+    return low
 
 
 def current_commit(spark: SparkSession, root: str) -> Commit | None:
-    commits = read_commits(spark, root)
-    return commits[-1] if commits else None
+    """The newest commit, or None when nothing was published. A record still being written has a
+    folder but no line yet; the one before it counts."""
+    for seq in range(_last_seq(spark, root), 0, -1):
+        if lines := spark.read.text(record_path(root, seq)).collect():
+            return _parsed(lines[0]["value"])
+    return None
 
 
 def version_path(root: str, version: str) -> str:
@@ -74,7 +101,7 @@ def commit(spark: SparkSession, root: str, seq: int, version: str, meta: dict) -
     """Add commit record ``seq`` naming ``version``; fails if that record already exists."""
     record = json.dumps({"seq": seq, "version": version, "meta": meta}, sort_keys=True)
     (spark.createDataFrame([(record,)], "value string").coalesce(1)
-     .write.mode("errorifexists").text(f"{_root(root)}/_commits/{seq:0{SEQ_WIDTH}d}"))
+     .write.mode("errorifexists").text(record_path(root, seq)))
     return Commit(seq=seq, version=version, meta=meta)
 
 

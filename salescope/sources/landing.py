@@ -7,9 +7,11 @@ two.
 
 Resuming: a run reads only files not yet recorded in the ledger (the commit records of the
 output), writes both outputs into a new batch folder, and then commits one record naming
-the batch folder and the files it holds. A run that stops before its commit leaves an
-unreferenced folder and no record, so the next run loads those files again into a new
-folder: no file is lost and none is counted twice. Readers only read committed folders.
+the batch folder and the files it holds, each with its size and time of change. A run that stops
+before its commit leaves an unreferenced folder and no record, so the next run loads those files
+again into a new folder: no file is lost and none is counted twice. Readers only read committed
+folders. A file that was rewritten under its old name is loaded again, and its lines from
+before no longer count.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,10 +58,9 @@ def order_reason() -> Column:
 
 
 def classify(src: Sources, lines: DataFrame, table: str) -> DataFrame:
-    """The lines with a ``reason`` column (NULL for accepted lines), original columns kept."""
-    columns = [f.name for f in SCHEMAS[table].fields]
+    """The lines with a ``reason`` column (NULL for accepted lines), all other columns kept."""
     reason = sales_reason() if table == "fact_sales" else order_reason()
-    return with_customer_check(src, lines).select(*columns, reason.alias(REASON))
+    return with_customer_check(src, lines).select(*lines.columns, reason.alias(REASON))
 
 
 @dataclass(frozen=True)
@@ -69,49 +70,78 @@ class IngestResult:
     files_loaded: list[str]
 
 
-def _committed(spark: SparkSession, root: str) -> tuple[list[str], set[str]]:
-    batches, files = [], set()
-    for c in tables.read_commits(spark, root):
-        batches.append(c.meta["batch"])
-        files.update(c.meta["files"])
-    return batches, files
+def data_files(spark: SparkSession, paths: list[str]) -> list[Row]:
+    """The data files under some paths: path, the file's name in its lines' metadata (``file``), and
+    its size and time of change (``version``)."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+            .load(paths).select("path", F.col("_metadata.file_path").alias("file"),
+                                F.concat_ws("@", "length", F.unix_micros("modificationTime")).alias("version")).collect())
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """What was loaded: the committed batches, and for each file its version and its batch."""
+
+    batches: list[str]
+    files: dict[str, tuple[str, str]]
+    replaced: list[tuple[str, str]]
+
+
+def read_ledger(spark: SparkSession, root: str) -> Ledger:
+    batches, files, replaced = [], {}, []
+    for commit in tables.read_commits(spark, root):
+        batch = commit.meta["batch"]
+        batches.append(batch)
+        for file, version in commit.meta["files"].items():
+            if file in files:
+                replaced.append((files[file][1], file))
+            files[file] = version, batch
+    return Ledger(batches, files, replaced)
+
+
+#: The file that a line came from, by the path it was loaded under.
+FILE = "_file"
 
 
 def _batch_schema(table: str) -> T.StructType:
-    fields = [*SCHEMAS[table].fields, T.StructField(REASON, T.StringType()),
-              T.StructField("accepted", T.BooleanType())]
+    fields = [*SCHEMAS[table].fields, T.StructField(REASON, T.StringType()), T.StructField(FILE, T.StringType()),
+              T.StructField("batch", T.StringType()), T.StructField("accepted", T.BooleanType())]
     return T.StructType(fields)
 
 
 def read_ingested(spark: SparkSession, root: str, table: str) -> IngestResult:
     """The clean table and the quarantine as committed so far."""
-    batches, files = _committed(spark, root)
+    ledger = read_ledger(spark, root)
     columns = [f.name for f in SCHEMAS[table].fields]
-    lines = spark.createDataFrame([], _batch_schema(table))
-    for b in batches:
-        lines = lines.unionByName(spark.read.schema(_batch_schema(table)).parquet(f"{root}/batches/{b}"))
+    if ledger.batches:
+        lines = (spark.read.schema(_batch_schema(table)).option("basePath", f"{root}/batches")
+                 .parquet(*(f"{root}/batches/batch={batch}" for batch in ledger.batches)))
+    else:
+        lines = spark.createDataFrame([], _batch_schema(table))
+    if ledger.replaced:
+        lines = lines.join(spark.createDataFrame(ledger.replaced, f"batch string, {FILE} string"), ["batch", FILE], "left_anti")
     clean = lines.where(F.col("accepted")).select(*columns)
     quarantine = lines.where(~F.col("accepted")).select(*columns, REASON)
-    return IngestResult(clean, quarantine, sorted(files))
+    return IngestResult(clean, quarantine, sorted(ledger.files))
 
 
-def ingest_files(src: Sources, files: list[str], table: str, root: str,
+def ingest_files(src: Sources, paths: list[str], table: str, root: str,
                  classify_lines: Callable[[Sources, DataFrame, str], DataFrame] = classify) -> IngestResult:
-    """Load the files of ``table`` not loaded before into the clean table and quarantine at
-    ``root``, then return both as committed.
+    """Load the files of ``table`` under ``paths`` that are new or were rewritten into the clean
+    table and quarantine at ``root``, then return both as committed.
 
     The batch is written in one pass, partitioned by ``accepted``: the clean table and the
     quarantine are the two partitions, so readers of either one only read its folder.
     """
     spark = src.spark
-    _, done = _committed(spark, root)
-    pending = [f for f in files if f not in done]
+    loaded = read_ledger(spark, root).files
+    pending = [found for found in data_files(spark, paths) if loaded.get(found.file, ("",))[0] != found.version]
     if pending:
-        lines = spark.read.schema(SCHEMAS[table]).parquet(*pending)
+        lines = spark.read.schema(SCHEMAS[table]).parquet(*(found.path for found in pending)).withColumn(FILE, F.col("_metadata.file_path"))
         tagged = classify_lines(src, lines, table).withColumn("accepted", F.col(REASON).isNull())
         batch = uuid.uuid4().hex
-        tagged.write.mode("errorifexists").partitionBy("accepted").parquet(f"{root}/batches/{batch}")
+        tagged.write.mode("errorifexists").partitionBy("accepted").parquet(f"{root}/batches/batch={batch}")
         previous = tables.current_commit(spark, root)
         seq = 1 if previous is None else previous.seq + 1
-        tables.commit(spark, root, seq, batch, {"batch": batch, "files": pending})
+        tables.commit(spark, root, seq, batch, {"batch": batch, "files": {found.file: found.version for found in pending}})
     return read_ingested(spark, root, table)

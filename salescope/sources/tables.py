@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.config import DEFAULT_CONFIG, ReportConfig
+from salescope.plans.runtime import Intermediates
 
 MONEY4 = T.DecimalType(18, 4)
 MONEY2 = T.DecimalType(18, 2)
+#: What a value takes in a broadcast table, for estimates; most texts are ids and short labels.
+TEXT_BYTES, VALUE_BYTES = 48, 16
 
 SCHEMAS: dict[str, T.StructType] = {
     "fact_sales": T.StructType([
@@ -135,6 +138,7 @@ class Sources:
     root: str | None = None
     config: ReportConfig = DEFAULT_CONFIG
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    intermediates: Intermediates = field(default_factory=Intermediates)
     _small: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _rows: dict[str, int] = field(default_factory=dict, repr=False)
     _values: dict[str, object] = field(default_factory=dict, repr=False)
@@ -155,7 +159,8 @@ class Sources:
         """A copy of these sources with one table replaced (e.g. a batch of new lines)."""
         frames = dict(self.frames)
         frames[name] = df
-        return Sources(spark=self.spark, root=self.root, config=self.config, frames=frames)
+        return Sources(spark=self.spark, root=self.root, config=self.config, frames=frames,
+                       intermediates=self.intermediates)
 
     def table_rows(self, names: tuple[str, ...]) -> list[int]:
         """Row counts of input tables, those not known yet counted in one job (Parquet answers
@@ -165,20 +170,31 @@ class Sources:
             self._rows.update({r["t"]: int(r["n"]) for r in reduce(DataFrame.unionByName, parts).collect()})
         return [self._rows[name] for name in names]
 
+    def broadcast_rows(self, df: DataFrame) -> int:
+        """How many rows of ``df`` may be broadcast, by the width of its columns."""
+        width = sum(TEXT_BYTES if isinstance(f.dataType, T.StringType) else VALUE_BYTES for f in df.schema.fields)
+        return self.config.broadcast_max_bytes // max(width, VALUE_BYTES)
+
     def small(self, key: str, build: Callable[[], DataFrame], bound_by: tuple[str, ...]) -> DataFrame:
         """A frame derived from dimensions, broadcast-hinted only when it is provably small.
 
         ``bound_by`` names the input tables whose row counts bound the frame's row count
         (it is a filter, projection, per-key aggregate or key lookup of them). Beyond
-        ``config.broadcast_max_rows`` the frame is left to a shuffled join.
+        ``config.broadcast_max_bytes`` the frame is left to a shuffled join.
         """
         if key not in self._small:
             df = build()
-            if max(self.table_rows(bound_by)) <= self.config.broadcast_max_rows:
+            if max(self.table_rows(bound_by)) <= self.broadcast_rows(df):
                 df = F.broadcast(df)
             self._small[key] = df
         return self._small[key]
 
+    def stored_keys(self, df: DataFrame) -> DataFrame:
+        """``df``, computed once and then broadcast-hinted if its real size allows: for keys found in
+        the facts, which no dimension bounds."""
+        stored = self.intermediates.store(df)
+        return F.broadcast(stored) if stored.count() <= self.broadcast_rows(stored) else stored
+
     def memo(self, key: str, compute: Callable[[], object]) -> object:
         """Compute a small driver-side value (such as a grid axis) once per ``Sources``."""
         if key not in self._values:

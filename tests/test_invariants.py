@@ -32,7 +32,8 @@ def test_monthly_trend_adds_up_to_year_to_date_spend(inputs, trend):
 
 
 def test_every_customer_gets_the_complete_grid(inputs, trend):
-    spine = trends.trend_spine(inputs.src, inputs.periods, inputs.src.config)
+    spine = trends.trend_grid(inputs.src, inputs.periods, inputs.src.config).first().grid
+    assert len({(cell.tf, cell.cat, cell.dt) for cell in spine}) == len(spine) > 100
     per_customer = trend.groupBy("cust").agg(
         F.count(F.lit(1)).alias("cells"), F.countDistinct("tf", "cat", "dt").alias("distinct"))
     assert per_customer.count() == inputs.customers.count()

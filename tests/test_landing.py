@@ -1,6 +1,7 @@
 """Loading landing files: every line lands once, reruns are no-ops, stops lose nothing."""
 
 import os
+import shutil
 import tempfile
 from collections import Counter
 
@@ -65,3 +66,20 @@ def test_stop_before_commit_loses_and_doubles_nothing(spark, sf001, out_dir):
     result = landing.ingest_files(src, [path], "fact_sales", root)
     assert result.clean.count() + result.quarantine.count() == src.table("fact_sales").count()
     assert os.path.isdir(f"{root}/batches/interrupted")
+
+
+def test_rewritten_file_replaces_its_lines(spark, sf001, out_dir):
+    """A delivery corrected under its old name counts once, as it is now; the other file stays."""
+    src = read_sources(spark, sf001)
+    first, second = _split_files(spark, sf001, f"{out_dir}/some deliveries")
+    landing.ingest_files(src, [first, second], "fact_sales", f"{out_dir}/t")
+    name, = (name for name in os.listdir(first) if name.startswith("part-"))
+    corrected = f"{out_dir}/corrected"
+    (spark.read.parquet(first).withColumn("qty_shipped", F.lit(7).cast("long")).limit(50).coalesce(1).write.parquet(corrected))
+    part, = (part for part in os.listdir(corrected) if part.startswith("part-"))
+    shutil.copy(f"{corrected}/{part}", f"{first}/{name}")
+    os.path.exists(f"{first}/.{name}.crc") and os.remove(f"{first}/.{name}.crc")
+    again = landing.ingest_files(src, [first, second], "fact_sales", f"{out_dir}/t")
+    cols = [f.name for f in SCHEMAS["fact_sales"].fields]
+    expected = spark.read.parquet(corrected).unionByName(spark.read.parquet(second))
+    assert _rows(again.clean.unionByName(again.quarantine.drop("reason")), cols) == _rows(expected, cols)

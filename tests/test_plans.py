@@ -1,12 +1,12 @@
 """Physical plans: no cartesian products or Python in the report, top-k ahead of the
-ranking shuffle, the period range pushed into the invoice scan."""
+ranking shuffle, the period range pushed into the invoice scan, few scans of large tables."""
 
 import re
 
 import pytest
 
 from salescope.operators import rankings
-from salescope.plans import report
+from salescope.plans import jobs, report
 from salescope.sources.tables import read_sources
 
 
@@ -39,3 +39,36 @@ def test_invoice_scan_gets_the_period_range(inputs, capsys):
     plan = _plan(inputs.base, capsys)
     assert "GreaterThanOrEqual(invoice_date_key," in plan
     assert "LessThanOrEqual(invoice_date_key," in plan
+
+
+def _scans_of(plan, folder: str) -> int:
+    kind = plan.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        return int(folder in plan.relation().location().rootPaths().mkString(" "))
+    if kind.startswith("Reused"):
+        return 0
+    if kind == "AdaptiveSparkPlanExec":
+        return _scans_of(plan.executedPlan(), folder)
+    if kind.endswith("QueryStageExec"):
+        return _scans_of(plan.plan(), folder)
+    return sum(_scans_of(found.apply(k), folder) for found in (plan.children(), plan.subqueries()) for k in range(found.size()))
+
+
+def _scans(df, folder: str) -> int:
+    """How often the plan that ran read the files of one folder."""
+    df.collect()
+    return _scans_of(df._jdf.queryExecution().executedPlan(), folder)
+
+
+def test_trends_scan_the_invoices_twice_at_most(spark, sf001):
+    assert 1 <= _scans(jobs.sales_trend(spark, sf001), "fact_sales.parquet") <= 2
+
+
+def test_report_scans_its_base_five_times_at_most(spark, sf001):
+    src = read_sources(spark, sf001)
+    with src.intermediates:
+        inp = report.prepare(src)
+        base = inp.base.inputFiles()[0].rsplit("/", 1)[0].rsplit("/", 1)[1]
+        rows = report.nest_report(inp, report.flat_sections(inp), report.array_sections(inp), report.account_sections(inp))
+        # The row set and the totals each read it once more, before the report's own plan.
+        assert 1 <= _scans(rows, base) <= 3

@@ -1,5 +1,6 @@
 """The nested report: schema, row set, section contents, element order and publishing."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -138,3 +139,19 @@ def test_bad_calendar_stops_before_output(spark, sf0001):
         F.when(F.col("date_id") == 20260616, F.lit(1)).otherwise(F.col("daily_flag")))
     with pytest.raises(CalendarError):
         report.customer_sales_report(src.with_table("dim_fiscaldates", doubled))
+
+
+def test_nothing_intermediate_is_left(spark, sf0001):
+    """A report run, also one that fails after storing its base, removes what only it reads."""
+    def stored() -> set[str]:
+        folder = work_dir(spark, "intermediate").removeprefix("file:")
+        return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+    before = stored()
+    jobs.customer_sales_report(spark, sf0001)
+    src = read_sources(spark, sf0001)
+    with pytest.raises(ZeroDivisionError), src.intermediates:
+        report.customer_sales_report(src)
+        assert len(stored()) > len(before)
+        raise ZeroDivisionError
+    assert stored() == before

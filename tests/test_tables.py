@@ -1,5 +1,7 @@
 """Versioned tables: publishing, reading the current version, NULL-safe upserts."""
 
+import json
+import os
 import tempfile
 
 import pytest
@@ -42,3 +44,14 @@ def test_a_commit_number_is_never_reused(spark, root):
     tables.publish(spark.createDataFrame([(1,)], "k int"), root)
     with pytest.raises(Exception):
         tables.commit(spark, root, 1, "other", {})
+
+
+def test_only_the_newest_record_is_read(spark, root):
+    """Broken older records don't matter, nor does a newer one that is still being written."""
+    for seq in range(1, 301):
+        os.makedirs(tables.record_path(root, seq))
+        with open(f"{tables.record_path(root, seq)}/part-0.txt", "w") as record:
+            record.write(json.dumps({"seq": seq, "version": f"v{seq}", "meta": {}}) if seq == 300 else "not a record")
+    assert tables.current_commit(spark, root).version == "v300"
+    os.makedirs(f"{tables.record_path(root, 301)}/_temporary")
+    assert tables.current_commit(spark, root).version == "v300"
