@@ -182,7 +182,7 @@ def _repeated_runs(texts: DataFrame, found: DataFrame, paragraphs: DataFrame) ->
     # Windows that follow each other where they first occur are one passage.
     passage = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
     shared = shared.select("window", F.col("doc_id").alias("first"), F.xxhash64("doc_id", passage).alias("cluster"))
-    rows = windows.join(shared, "window")
+    rows = windows.join(shared, "window").drop("window").repartition("doc_id").distinct()
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id", "cluster").orderBy("place"))
     return rows.withColumn("run", run).groupBy("doc_id", "cluster", "first", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"),
@@ -196,8 +196,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Returns doc_id, start, end (code points, end exclusive), n_words, cluster (equal for similar
     paragraphs, and for runs from one passage) and removed: false for the cluster's first
     occurrence by doc_id and place. A run can lie in a paragraph that stays, and runs from
-    different passages can overlap; what any row removes stays in an earlier place. Documents without repeated passages, and null or empty texts, have no rows. Repetition
-    within one document alone doesn't count."""
+    different passages can overlap; what any row removes stays in an earlier place. Documents without
+    repeated passages, and null or empty texts, have no rows. Repetition within one document alone
+    doesn't count, and neither do repeated rows: those with the same doc_id and text are one document."""
     texts = docs.select("doc_id", "text")
     found = tables.stored(texts.mapInArrow(_find, _FOUND), "paragraphs")
     buckets = found.where("buckets IS NOT NULL").select("item", F.explode("buckets").alias("bucket")).distinct()
@@ -220,7 +221,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = repeated.where("first.doc_id != last").select("cluster", "first")
     items = items.select("item", "cluster").join(repeated, "cluster")
 
-    rows = found.drop("buckets", "anchors").join(items, "item")
+    # One shuffle by document serves what follows; repeated rows of a document count once.
+    rows = found.drop("buckets", "anchors").join(items, "item").repartition("doc_id").distinct()
     run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
     rows = rows.withColumn("run", run)
     rows = rows.withColumn("passage", F.sum("n_words").over(Window.partitionBy("doc_id", "run")))

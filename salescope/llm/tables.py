@@ -23,12 +23,22 @@ def new_folder(spark: SparkSession, what: str) -> str:
     return f"{shared_dir(spark)}/corpus/{what}-{uuid.uuid4().hex}"
 
 
+#: Has Spark drop a query's shuffle files as soon as the query ends.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, what: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back: computed once, its
-    lineage cut, and still there when an executor is lost."""
-    path = new_folder(df.sparkSession, what)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    lineage cut, and still there when an executor is lost. Nothing needs its shuffle files then, so
+    that an operator of many steps doesn't keep those of all of them on the executors' disks."""
+    spark, path = df.sparkSession, new_folder(df.sparkSession, what)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_DROP_SHUFFLES) if before is None else spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -130,6 +130,45 @@ def test_repeated_runs_within_lines_that_differ(spark):
         assert row.cluster == rows[doc_id - (doc_id in (2, 6, 8))].cluster
 
 
+def test_no_window_repeats_after_removal(spark):
+    """Every window of 50 words against all others; each row of the table is there twice."""
+    rng = random.Random(6)
+    word = lambda: f"v{rng.randrange(10**6)}"
+    shared = [[word() for _ in range(size)] for size in (30, 49, 50, 51, 75, 120, 200)]
+    texts = {}
+    for doc_id in range(1, 80):
+        words = []
+        for _ in range(rng.randrange(1, 6)):
+            part = rng.choice(shared)
+            cut = rng.randrange(0, 9)
+            words += [word() for _ in range(rng.randrange(40))] + part[cut:len(part) - rng.randrange(0, 9)]
+        texts[doc_id] = "".join(word + rng.choice("    \n") for word in words)
+    docs = spark.createDataFrame(list(texts.items()) * 2, "doc_id long, text string")
+    rows = paragraphs.repeated_passages(docs).collect()
+    once = paragraphs.repeated_passages(docs.distinct()).collect()
+    assert sorted(row[:4] + row[5:] for row in rows) == sorted(row[:4] + row[5:] for row in once)
+
+    def windows(left):
+        holders = {}
+        for doc_id, parts in left.items():
+            for words in parts:
+                for k in range(len(words) - 49):
+                    holders.setdefault(tuple(words[k:k + 50]), set()).add(doc_id)
+        return {window for window, ids in holders.items() if len(ids) > 1}
+
+    repeated = windows({doc_id: [text.split()] for doc_id, text in texts.items()})
+    left = {}
+    for doc_id, text in texts.items():
+        kept = list(text)
+        for row in rows:
+            if row.doc_id == doc_id and row.removed:
+                kept[row.start:row.end] = "\0" * (row.end - row.start)
+        left[doc_id] = [part.split() for part in "".join(kept).split("\0")]
+    assert repeated and not windows(left)
+    words_left = {word for parts in left.values() for words in parts for word in words}
+    assert {word for window in repeated for word in window} <= words_left
+
+
 def exact_neighbours(vectors, query, count=10):
     near = sorted((float(np.sqrt(((np.array(other) - np.array(vectors[query])) ** 2).sum())), k)
                   for k, other in vectors.items() if k != query)
