@@ -12,9 +12,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import customers as cust_ops
-from salescope.operators import (fiscal, insights, kpis, options, quality, quotes, rankings,
+from salescope.operators import (fiscal, history, insights, kpis, options, quality, quotes, rankings,
                                  sales, trends)
-from salescope.plans import changes, publish, reconciliation, report, tables
+from salescope.plans import changes, daily, publish, reconciliation, report, tables
 from salescope.plans.runtime import work_dir
 from salescope.sources import landing
 from salescope.sources.tables import SCHEMAS, Sources, read_sources, table_path
@@ -237,6 +237,24 @@ def quote_conversion(spark: SparkSession, root: str) -> DataFrame:
     return insights.quote_conversion(read_sources(spark, root))
 
 
+def sales_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice line, counted as reported or under the reason why it is left out."""
+    src = read_sources(spark, root)
+    return history.sales_coverage(src, _periods(src))
+
+
+def lapsed_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """What each ship-to bought by this point last year but not this year."""
+    src = read_sources(spark, root)
+    return history.lapsed_purchases(src, _periods(src))
+
+
+def month_end_history(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end sales per ship-to, as known now and at each close."""
+    src = read_sources(spark, root)
+    return history.month_end_history(src, fiscal.require_cutoffs(src.table("dim_fiscaldates")).cy_asof)
+
+
 def approx_distinct_items_per_customer(spark: SparkSession, root: str) -> DataFrame:
     return insights.approx_distinct_items_per_customer(read_sources(spark, root))
 
@@ -332,6 +350,12 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def daily_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run everything from the raw lines to the published tables, and return the log of what was written."""
+    return daily.run(read_sources(spark, root), spark.read.parquet(table_path(root, "external_report")), EXTERNAL_NAMES,
+                     work_dir(spark, "daily_report_run", dataset_id(root)))
+
+
 # -- landing files ----------------------------------------------------------------------------
 
 

@@ -120,6 +120,45 @@ def publish(df: DataFrame, root: str, meta: dict | None = None,
     return commit(spark, root, seq, version, meta or {})
 
 
+def append(df: DataFrame, root: str, meta: dict | None = None) -> Commit:
+    """Add the rows of ``df`` to the table at ``root`` without rewriting what it holds: its newest
+    record lists the folders that make it up. Read such a table with ``read_appended``."""
+    spark = df.sparkSession
+    previous = current_commit(spark, root)
+    seq = 1 if previous is None else previous.seq + 1
+    version = f"{seq:0{SEQ_WIDTH}d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version_path(root, version))
+    parts = [*(previous.meta["parts"] if previous else []), version]
+    return commit(spark, root, seq, version, (meta or {}) | {"parts": parts})
+
+
+def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows appended to a table so far."""
+    newest = current_commit(spark, root)
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*(version_path(root, part) for part in newest.meta["parts"]))
+
+
+def publish_together(frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write several tables as one new version and make them current in one step, so that readers
+    never see some of one run and some of another. Returns them as published."""
+    spark = next(iter(frames.values())).sparkSession
+    previous = current_commit(spark, root)
+    seq = 1 if previous is None else previous.seq + 1
+    version = f"{seq:0{SEQ_WIDTH}d}-{uuid.uuid4().hex[:8]}"
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{version_path(root, version)}/{name}")
+    commit(spark, root, seq, version, {"tables": list(frames)})
+    return read_together(spark, root)
+
+
+def read_together(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The current version of the tables that were published together at ``root``."""
+    newest = current_commit(spark, root)
+    return {name: spark.read.parquet(f"{version_path(root, newest.version)}/{name}") for name in newest.meta["tables"]} if newest else {}
+
+
 def upsert(changed: DataFrame, root: str, keys: list[str], meta: dict | None = None) -> Commit:
     """Replace the rows of ``changed``'s keys in the table at ``root`` (adding new keys) and
     publish the result as a new version. Keys match NULL-safely.
