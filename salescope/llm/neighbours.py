@@ -107,11 +107,15 @@ def search(forest: list[Tree], query: np.ndarray, enough: float) -> list[tuple[i
 
 def usable(vectors: DataFrame) -> DataFrame:
     """vec_id and embedding (doubles) of the vectors that have a place in space: not null, not
-    zero, without null or non-finite components."""
+    zero, without null or non-finite components, and as long as most others (the shorter length
+    in a tie). Rows with the same vec_id count as one, the smallest of their vectors."""
     embedding = F.col("embedding").cast("array<double>")
     odd = F.exists(embedding, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.select("vec_id", embedding.alias("embedding")).where(
+    found = vectors.select("vec_id", embedding.alias("embedding")).where(
         "vec_id IS NOT NULL AND embedding IS NOT NULL").where(~odd & F.exists("embedding", lambda x: x != 0))
+    usual = found.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    found = found.where(F.size("embedding") == (usual.length if usual else 0))
+    return found.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 _RESULT = "query_id long, rank int, vec_id long, score double"

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from salescope.llm import tables
 from salescope.llm.decontamination import words
 
-#: The model is fitted on so many labelled documents at most, spread evenly by their ids.
+#: The model is fitted on so many labelled documents at most, spread evenly by their ids. That
+#: also bounds the words it holds: all notable ones of these documents.
 TRAINING_DOCUMENTS = 200_000
-#: The model holds so many words at most, the most frequent first.
-LEXICON = 200_000
 STEM = 5
+#: Longer words are told apart by so many bytes, in training and in scoring.
+WORD_BYTES = 64
 PRIOR = 3
 #: Least log-odds that make a word count, and the score of any other word.
 NOTABLE = 2.0
@@ -55,7 +56,7 @@ class Scores(dict):
         self.model = model
 
     def __missing__(self, word: bytes) -> float:
-        score = self.model.words.get(word)
+        score = self.model.words.get(word[:WORD_BYTES])
         if score is None:
             score = self.model.stems.get(word[:STEM], 0.0)
         self[word] = score = score if score >= NOTABLE else 0.0
@@ -131,7 +132,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in tables.slices(batches):
         for text, toxic in zip(tables.strings(batch), batch.column("toxic").to_pylist()):
-            counts[toxic].update({word[:64] for word in words(text.encode())})
+            counts[toxic].update({word[:WORD_BYTES] for word in words(text.encode())})
         if len(counts[0]) > REMEMBERED:
             yield flushed()
     yield flushed()
@@ -161,8 +162,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
         "score", log_odds(F.col("stem_share")))
     # A word that isn't notable itself matters when its stem is.
     by_word = by_word.where((F.col("score") >= NOTABLE) | (F.col("stem_score") >= NOTABLE))
-    kept = by_word.orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(LEXICON).select("word", "score").collect()
-    stems = stems.where(F.col("stem_score") >= NOTABLE).orderBy(F.desc("stem_score"), "stem").limit(LEXICON).collect()
+    kept = by_word.select("word", "score").collect()
+    stems = stems.where(F.col("stem_score") >= NOTABLE).collect()
     model = Model({bytes(row.word): row.score for row in kept}, {bytes(row.stem): row.stem_score for row in stems}, share)
     return _fit_chance(training.where("toxic = 0"), model)
 

@@ -186,6 +186,11 @@ def test_nearest_neighbours_of_odd_vectors(spark):
     for row in neighbours.nearest(usable, usable.where("vec_id % 100 = 0")).orderBy("query_id", "rank").collect():
         found.setdefault(row.query_id, []).append(row.vec_id)
     assert found == {k: exact_neighbours(good | same, k) for k in (100, 200, 300, 400)}
+
+    # Repeated rows and a vector of another length change nothing.
+    again = neighbours.usable(table.unionByName(table).unionByName(spark.createDataFrame([(500, [1.0], 1)], table.schema)))
+    rows = neighbours.nearest(again, again.where("vec_id % 100 = 0")).orderBy("query_id", "rank").collect()
+    assert [(row.query_id, row.vec_id) for row in rows] == [(k, near) for k in sorted(found) for near in found[k]]
     assert neighbours.nearest(usable.limit(0), usable.limit(0)).count() == 0
 
 

@@ -44,6 +44,17 @@ def test_toxicity_without_labels_or_texts(spark):
     assert len(rows) == 3 and all(0 <= row.score < toxicity.THRESHOLD and not row.passages for row in rows)
 
 
+def test_long_words_are_scored_as_they_were_learnt(spark):
+    """A made-up insult of 100 letters, in a small corpus with repeated rows."""
+    insult = "z" * 100
+    rows = [(k, f"some plain words {k} and more " + (f"{insult} {insult} {insult}" if k % 4 == 0 else "of them")) for k in range(80)]
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(60)], "doc_id long, toxic int")
+    scored = toxicity.score_texts(docs, toxicity.train(docs, labels)).collect()
+    assert len(scored) == 89
+    assert all(bool(row.passages) == (row.doc_id % 4 == 0) for row in scored)
+
+
 def test_quality_against_labels(spark, sf001):
     labels = tables.read(spark, sf001, "labels").where("quality IS NOT NULL")
     rows = quality.document_quality(spark, sf001).join(labels, "doc_id").collect()
