@@ -32,7 +32,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document, with a digest of the text that they decode to."""
     return bpe.token_ids(docs, bpe.tokenizer_json())
 
 
@@ -41,7 +41,7 @@ STAGES = [
     ("n-gram Jaccard join", keep_one_of_each),
     ("benchmark decontamination", drop_test_passages),
     ("secret scans", redact_secrets),
-    ("BPE encoding", encode),
+    ("BPE encoding and decoding", encode),
 ]
 
 

@@ -12,6 +12,7 @@ from a heap, with the same result.
 from __future__ import annotations
 
 import functools
+import hashlib
 import heapq
 import json
 import os
@@ -181,16 +182,19 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document its token ids as an array: doc_id, n_tokens and ids."""
+    """Per document its token ids as an array, and a digest of the text that they decode to, by which
+    a reader can tell that it decodes them alike: doc_id, n_tokens, ids and decoded_sha256."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(tokenizer)
         for batch in tables.slices(batches):
-            ids = [np.frombuffer(bpe.encode(text), "<i4") for text in tables.strings(batch)]
+            encoded = [bpe.encode(text) for text in tables.strings(batch)]
+            ids = [np.frombuffer(packed, "<i4") for packed in encoded]
+            digests = [hashlib.sha256(bpe.decode(packed).encode()).hexdigest() for packed in encoded]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
-                ["doc_id", "n_tokens", "ids"])
+                [batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())),
+                 pa.array(digests, pa.string())], ["doc_id", "n_tokens", "ids", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

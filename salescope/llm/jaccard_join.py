@@ -146,9 +146,10 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that are the first of their class, with all their columns."""
+    """The documents that are the first of their class, with all their columns; of rows with the same
+    doc_id one stays."""
     first = join_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

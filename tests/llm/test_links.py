@@ -65,7 +65,8 @@ def test_join_finds_the_classes_of_all_pairs(spark, texts):
     sets = dict(zip([row[0] for row in rows], shingle_sets(texts)))
     expected = classes(sets, list(sets))
     assert found == {doc_id: (len(sets[doc_id]), expected[doc_id]) for doc_id in sets}
-    kept = jaccard_join.one_of_each(docs)
+    kept = jaccard_join.one_of_each(docs.unionByName(docs.limit(90)))  # some rows are there twice
+    assert kept.count() == len(set(expected.values()))
     assert {row.doc_id for row in kept.collect()} == set(expected.values()) and kept.columns == docs.columns
 
 
