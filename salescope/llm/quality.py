@@ -127,7 +127,8 @@ def train(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([bytes(votes(measures(text))) for text in _bytes(batch)], pa.binary())], ["votes"])
 
-    texts = docs.where("length(trim(text)) > 0").select("text", F.xxhash64("text").alias("hash"))
+    # Copies of a text have different ids, which spreads them over the trainers.
+    texts = docs.where("length(trim(text)) > 0").select("text", F.xxhash64("doc_id", "text").alias("hash"))
     counted = texts.select("text").mapInArrow(vote, "votes binary").groupBy("votes").count().collect()
     size = (1 << _PAIR_BITS) + len(HEURISTICS) * _STEPS + 1
     if not counted:
