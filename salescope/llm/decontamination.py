@@ -6,8 +6,8 @@ benchmark item is a window; a shorter item is one window by itself. A hash table
 windows goes to every task, which rolls a hash over each document's words, looks every
 position up and compares the words themselves where the hash is known.
 
-The table's size is checked: a benchmark of more than ``BLOCK_BYTES`` is split into blocks
-of items, and the documents are scanned once for each, with their hits kept in between.
+The table's size is checked: a benchmark whose table would take more than ``BLOCK_BYTES`` is split
+into blocks of items, and the documents are scanned once for each, with their hits kept in between.
 """
 
 from __future__ import annotations
@@ -18,21 +18,26 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import tables
+from salescope.llm.shingles import shingles
 
 WINDOW = 13
-#: Benchmark text held by a task at once.
-BLOCK_BYTES = 32 * 2**20
+#: Words and windows of the benchmark held by a task at once.
+BLOCK_BYTES = 64 * 2**20
 #: A document is contaminated when at least one word in so many is part of a test passage.
 WORDS_PER_HIT = 20
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                  for b in range(256))
-_FACTOR = 0x9E3779B97F4A7C15
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What a window takes in the table beside the words: hash, place and item.
+_WINDOW_BYTES = 16
 _FILTER_BITS = 20
+_FILTER_SHIFT = np.uint64(64 - _FILTER_BITS)
 
 
 def words(text: bytes) -> list[bytes]:
@@ -40,52 +45,57 @@ def words(text: bytes) -> list[bytes]:
 
 
 class Windows:
-    """The windows of some benchmark items, by length."""
+    """The windows of some benchmark items, by length: their hashes in ascending order, with the
+    item that each is from and its place in the items' words."""
 
     def __init__(self, items: Iterable[tuple[str, bytes]]):
-        self.items: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.names: list[str] = []
+        parts, end, by_size = [], 0, defaultdict(list)
         for item, text in items:
             found = words(text)
             size = min(WINDOW, len(found))
-            for start in range(len(found) - size + 1 if found else 0):
-                self.items[size][b" ".join(found[start:start + size])].add(item)
-        self.items = {size: dict(by_words) for size, by_words in self.items.items()}
-
-    def prepare(self) -> None:
-        """Build the hash filters. Python's hashes differ between processes, so each task
-        makes its own."""
-        self.filters = {}
-        for size, by_words in self.items.items():
+            if not size:
+                continue
+            hashes, lengths = _runs(found, size), np.fromiter(map(len, found), np.int64, len(found)) + 1
+            starts = end + np.cumsum(lengths) - lengths
+            by_size[size].append((hashes, starts[:len(hashes)], np.full(len(hashes), len(self.names), np.int32)))
+            self.names.append(item)
+            parts += [*found, b""]
+            end += int(lengths.sum()) + 1
+        self.text = b" ".join(parts) + b" "
+        self.tables = {}
+        for size, found in by_size.items():
+            hashes, starts, owners = map(np.concatenate, zip(*found))
+            order = np.argsort(hashes)
             known = np.zeros(1 << _FILTER_BITS, bool)
-            for window in by_words:
-                known[self._rolled(window.split(b" "), size)] = True
-            self.filters[size] = known
-
-    def _rolled(self, found: list[bytes], size: int) -> np.ndarray:
-        """For each run of ``size`` words, its place in the filter."""
-        hashes = np.fromiter(map(hash, found), np.int64, len(found)).view(np.uint64)
-        count = len(found) - size + 1
-        rolled = hashes[:count].copy()
-        for k in range(1, size):
-            rolled *= np.uint64(_FACTOR)
-            rolled += hashes[k:k + count]
-        rolled *= np.uint64(_FACTOR)
-        return rolled >> np.uint64(64 - _FILTER_BITS)
+            known[hashes >> _FILTER_SHIFT] = True
+            self.tables[size] = known, hashes[order], starts[order].astype(np.int32), owners[order]
 
     def search(self, found: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """The hit runs of words (start, end exclusive; they may overlap) and their items."""
         runs, items = [], set()
-        for size, by_words in self.items.items():
+        for size, (known, hashes, starts, owners) in self.tables.items():
             if len(found) < size:
                 continue
-            for start in np.flatnonzero(self.filters[size][self._rolled(found, size)]).tolist():
-                hit = by_words.get(b" ".join(found[start:start + size]))
+            own = _runs(found, size)
+            likely = np.flatnonzero(known[own >> _FILTER_SHIFT])
+            first, last = (np.searchsorted(hashes, own[likely], side) for side in ("left", "right"))
+            for k in np.flatnonzero(first < last).tolist():
+                start = int(likely[k])
+                window = b" ".join(found[start:start + size]) + b" "
+                hit = [owner for place, owner in zip(starts[first[k]:last[k]].tolist(), owners[first[k]:last[k]].tolist())
+                       if self.text.startswith(window, place)]
                 if hit:
                     runs.append((start, start + size))
-                    items |= hit
+                    items.update(self.names[owner] for owner in hit)
         return runs, items
 
 
+def _runs(found: list[bytes], size: int) -> np.ndarray:
+    """The hash of each run of ``size`` words."""
+    return shingles(np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)), size)
+
+
 def covered(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The same words as disjoint runs in order."""
     out: list[tuple[int, int]] = []
@@ -98,12 +108,13 @@ def covered(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Windows]:
-    """The benchmark's windows in blocks of about ``block_bytes`` of text, at least one.
+    """The benchmark's windows in blocks of items that take about ``block_bytes``, at least one.
 
     Items without an id or text hold no passage."""
     rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
-    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_words = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD))
+    size = rows.agg(F.sum(F.length("text") + _WINDOW_BYTES * n_words)).first()[0] or 0
     blocks = 1 + size // block_bytes
     for block in range(blocks):
         part = rows if blocks == 1 else rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
@@ -124,7 +135,6 @@ def _hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int) -> DataFrame:
 
 def _scan(windows: Windows):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows.prepare()
         for batch in tables.slices(batches):
             row = batch.column("row")
             counts, all_runs, all_items = [], batch.column("runs").to_pylist(), batch.column("items").to_pylist()
