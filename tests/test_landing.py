@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from salescope.sources import landing
@@ -41,6 +42,14 @@ def test_every_line_lands_once(spark, sf001, out_dir, table):
     assert result.quarantine.where(F.col("reason").isNull()).count() == 0
 
 
+def test_lines_are_not_sorted_to_be_set_apart(spark, sf001, out_dir, monkeypatch):
+    def partitioned(*_):
+        raise AssertionError("a partitioned write sorts all lines of a task in memory")
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", partitioned)
+    result = landing.ingest_files(read_sources(spark, sf001), [table_path(sf001, "fact_sales")], "fact_sales", out_dir)
+    assert result.clean.count() > result.quarantine.count() > 0
+
+
 def test_rerun_is_a_no_op_and_new_files_load_alone(spark, sf001, out_dir):
     src = read_sources(spark, sf001)
     first, second = _split_files(spark, sf001, tempfile.mkdtemp(prefix="deliveries-"))
