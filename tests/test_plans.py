@@ -30,6 +30,13 @@ def test_report_plan_has_no_cartesian_join_or_python(inputs, capsys):
     assert len(re.findall(r"^\(\d+\) Window\b", plan, re.MULTILINE)) == 1
 
 
+def test_long_sections_are_not_shuffled_once_nested(inputs, capsys):
+    rows = report.nest_report(inputs, report.flat_sections(inputs), report.array_sections(inputs),
+                              report.account_sections(inputs))
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", _plan(rows, capsys), re.MULTILINE)
+    assert shuffles and not [s for s in shuffles if re.search(r"\b(trend|vendors|item_sls)#", s)]
+
+
 def test_rankings_keep_top_k_before_the_shuffle(inputs, capsys):
     ranked = rankings.ranked_sections(inputs.src, inputs.base)["vendors"]
     assert "WindowGroupLimit" in _plan(ranked, capsys)
