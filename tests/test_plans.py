@@ -7,7 +7,9 @@ import pytest
 
 from salescope.operators import rankings
 from salescope.plans import jobs, report
+from salescope.plans.runtime import Intermediates, file_system
 from salescope.sources.tables import read_sources
+from tests.compare import rows_of_spark
 
 
 def _plan(df, capsys) -> str:
@@ -79,3 +81,23 @@ def test_report_scans_its_base_five_times_at_most(spark, sf001):
         rows = report.nest_report(inp, report.flat_sections(inp), report.array_sections(inp), report.account_sections(inp))
         # The row set and the totals each read it once more, before the report's own plan.
         assert 1 <= _scans(rows, base) <= 3
+
+
+@pytest.fixture
+def lines(spark):
+    return spark.sql("""SELECT concat('S', id % 7) ship_to_id, 'CY' fy, 'CYFM' fm, nullif(concat('A', id % 2), 'A1') cat, 'NS' order_type_code,
+        'g' rcat, 'v' vendor_id, concat('i', id % 3) item_id, concat('o', id % 5) order_nbr, CAST(20260901 + id % 4 AS INT) date_id,
+        1L qty, CAST(2.5 AS DECIMAL(18,4)) sls FROM range(50)""")
+
+
+def test_lines_dealt_by_ship_to_are_ranked_without_a_shuffle(spark, lines, capsys):
+    specs = list(rankings.list_specs().values())
+    with Intermediates() as kept:
+        dealt = kept.store_dealt(lines, "ship_to_id", 8)
+        folder = dealt.inputFiles()[0].rsplit("/", 1)[0]
+        ranked = rankings.ranked_lists(dealt, specs, dealt=True)
+        assert "Exchange" not in _plan(ranked, capsys)
+        assert rows_of_spark(ranked) == rows_of_spark(rankings.ranked_lists(lines, specs))
+    files, path = file_system(spark, folder)
+    assert not files.exists(path)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("intermediate_")]
