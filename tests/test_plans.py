@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from salescope.operators import rankings
+from salescope.operators import kpis, rankings
 from salescope.plans import jobs, report
 from salescope.plans.runtime import Intermediates, file_system
 from salescope.sources.tables import read_sources
@@ -101,3 +101,11 @@ def test_lines_dealt_by_ship_to_are_ranked_without_a_shuffle(spark, lines, capsy
     files, path = file_system(spark, folder)
     assert not files.exists(path)
     assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("intermediate_")]
+
+
+@pytest.mark.parametrize("figures", [kpis.year_totals, kpis.order_first_dates])
+def test_subtotals_of_dealt_lines_need_no_shuffle(lines, figures, capsys):
+    with Intermediates() as kept:
+        dealt = figures(kept.store_dealt(lines, "ship_to_id", 8))
+        assert "Exchange" not in _plan(dealt, capsys)
+        assert rows_of_spark(dealt) == rows_of_spark(figures(lines))
