@@ -39,6 +39,7 @@ HEURISTICS = {
     "short words of symbols only": (0.02, 0.15),
     "lines repeated more than once": (0.2, 0.5),
 }
+N_FEATURES = (1 << _PAIR_BITS) + len(HEURISTICS) * _STEPS + 1
 
 
 def measures(text: bytes) -> list[float]:
@@ -120,6 +121,20 @@ def _bytes(batch: pa.RecordBatch) -> list[bytes]:
     return [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
+def training_rows(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The features and votes of all texts. The features grow in place: they are most of what a
+    trainer holds, and a second copy of them would double its memory."""
+    rows, patterns = np.empty((0, N_FEATURES), np.float32), []
+    for batch in tables.slices(batches):
+        done = len(rows)
+        rows.resize((done + batch.num_rows, N_FEATURES), refcheck=False)
+        for row, text in enumerate(_bytes(batch), done):
+            values = measures(text)
+            rows[row] = features(text, values)
+            patterns.append(votes(values))
+    return rows, np.array(patterns)
+
+
 def train(docs: DataFrame) -> np.ndarray:
     """The weights of the linear scorer for a corpus; zeros for one without texts."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,27 +145,21 @@ def train(docs: DataFrame) -> np.ndarray:
     # Copies of a text have different ids, which spreads them over the trainers.
     texts = docs.where("length(trim(text)) > 0").select("text", F.xxhash64("doc_id", "text").alias("hash"))
     counted = texts.select("text").mapInArrow(vote, "votes binary").groupBy("votes").count().collect()
-    size = (1 << _PAIR_BITS) + len(HEURISTICS) * _STEPS + 1
     if not counted:
-        return np.zeros(size)
+        return np.zeros(N_FEATURES)
     counts = np.array([row["count"] for row in counted], float)
     model = fit_label_model(np.array([list(row.votes) for row in counted]), counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, patterns = [], []
-        for batch in tables.slices(batches):
-            for text in _bytes(batch):
-                values = measures(text)
-                rows.append(features(text, values).astype(np.float32))
-                patterns.append(votes(values))
-        if rows:
-            weights = fit_scorer(np.array(rows), model.posterior(np.array(patterns)))
+        rows, patterns = training_rows(batches)
+        if len(rows):
+            weights = fit_scorer(rows, model.posterior(patterns))
             yield pa.RecordBatch.from_arrays([pa.array([len(rows)], pa.int64()), pa.array([weights.tolist()])], ["n", "weights"])
 
     share = min(1.0, TRAINING_DOCUMENTS / counts.sum())
     chosen = texts.where(F.pmod("hash", F.lit(1 << 30)) < int(share * (1 << 30)))
     learned = chosen.repartition(TRAINERS, "hash").select("text").mapInArrow(learn, "n long, weights array<double>").collect()
-    return np.average([row.weights for row in learned], axis=0, weights=[row.n for row in learned]) if learned else np.zeros(size)
+    return np.average([row.weights for row in learned], axis=0, weights=[row.n for row in learned]) if learned else np.zeros(N_FEATURES)
 
 
 def _score(text: bytes, weights: np.ndarray) -> float:

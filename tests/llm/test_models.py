@@ -1,8 +1,10 @@
 """Trained operators: their parts against plain versions, their verdicts against labels."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from salescope.llm import licenses, quality, tables, toxicity
 
@@ -74,6 +76,19 @@ def test_label_model_recovers_accuracies():
     assert np.abs(given - accuracy).max() < 0.05
 
 
+def test_training_rows_are_held_once():
+    texts = [None, "", *(f"Text {i} says: {i * i}!" for i in range(1500))]
+    tracemalloc.start()
+    rows, patterns = quality.training_rows(iter([pa.record_batch({"text": texts[:700]}), pa.record_batch({"text": texts[700:]})]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.3 * rows.nbytes
+    assert len(rows) == len(patterns) == len(texts)
+    for row, text in zip(rows[::100], texts[::100], strict=True):
+        encoded = (text or "").encode()
+        assert np.array_equal(row, quality.features(encoded, quality.measures(encoded)).astype(np.float32))
+
+
 def test_quality_of_odd_documents(spark):
     rows = [(1, None, 1), (2, "", 1), (3, " \n ", 1), (4, "a", 1), (4, "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, keep int")
